@@ -78,3 +78,14 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 def dynamic_overwrite(spark: SparkSession):
     """Overwrite only the partitions that a write produces rows for."""
     return scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+
+
+def partition_writes(spark: SparkSession):
+    """Settings for writes into many table partitions.
+
+    Rows reach the writer through a rebalance by partition value.  Adaptive
+    execution still splits a hot partition value over several tasks, but it
+    must not coalesce the shuffle into a few tasks that would each write
+    hundreds of partition folders one after another.
+    """
+    return scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
