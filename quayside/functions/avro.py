@@ -26,23 +26,6 @@ SPARK_TYPES = {"string": "string", "bytes": "binary", "int": "int", "long": "big
 MAX_VARINT_BYTES = {"int": 5, "long": 10}
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 
-
-def _long(value: int) -> Column:
-    return F.lit(value).cast("long")
-
-
-def seal(df: DataFrame, produced: list[str]) -> DataFrame:
-    """Pass the ``produced`` columns through a one-row generator.
-
-    Each decode step refers to the previous step's position several times.
-    Without a boundary, a filter on a decoded column would be pushed down and
-    every step inlined into it, growing the expression exponentially.  Filters
-    are not pushed below a generator for the columns it outputs, so the decode
-    is planned, and run, once.
-    """
-    keep = [c for c in df.columns if c not in produced]
-    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in produced]))))
-
 # Single-object encoding: the two marker bytes that start a framed record.
 FRAME_MARKER_HEX = "C301"
 FRAME_HEADER_BYTES = 10
@@ -109,6 +92,19 @@ class RecordSchema:
 
 # ---------------------------------------------------------------------------
 # Decoding
+#
+# Expressions are written as SQL text and handed to Spark one stage at a time:
+# building them as Python Column objects would cost one round trip to the JVM
+# per operator, thousands per record schema.
+
+
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _stage(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
 def _read_varint(df: DataFrame, data: str, pos: str, tag: str, max_bytes: int) -> DataFrame:
@@ -118,74 +114,91 @@ def _read_varint(df: DataFrame, data: str, pos: str, tag: str, max_bytes: int) -
     first byte below 0x80; it is valid when that byte lies inside the payload
     and within ``max_bytes``.
     """
-    window = F.hex(F.col(data).substr(F.col(pos), F.lit(10)))
-    df = df.withColumn(f"{tag}_w", window)
-    w = F.col(f"{tag}_w")
-    cont = F.length(F.regexp_extract(w, r"^((?:[89A-F][0-9A-F])*)", 1))
-    padded = F.rpad(w, 20, "0")
-    df = df.withColumns(
+    w, n, hi, lo = q(f"{tag}_w"), q(f"{tag}_n"), q(f"{tag}_hi"), q(f"{tag}_lo")
+    df = _stage(df, {f"{tag}_w": f"hex(substring({q(data)}, {q(pos)}, 10))"})
+    df = _stage(
+        df,
         {
-            f"{tag}_n": (cont / 2 + 1).cast("int"),
-            f"{tag}_hi": F.conv(F.substring(padded, 1, 16), 16, -10).cast("long"),
-            f"{tag}_lo": F.conv(F.substring(padded, 17, 4), 16, 10).cast("long"),
-        }
+            f"{tag}_n": f"CAST(length(regexp_extract({w}, '^((?:[89A-F][0-9A-F])*)', 1)) DIV 2 + 1 AS INT)",
+            f"{tag}_hi": f"CAST(conv(substring(rpad({w}, 20, '0'), 1, 16), 16, -10) AS BIGINT)",
+            f"{tag}_lo": f"CAST(conv(substring(rpad({w}, 20, '0'), 17, 4), 16, 10) AS BIGINT)",
+        },
     )
-    n, hi, lo = F.col(f"{tag}_n"), F.col(f"{tag}_hi"), F.col(f"{tag}_lo")
-    raw = _long(0)
+    groups = []
     for i in range(max_bytes):
         if i < 8:
-            byte = F.shiftright(hi, 56 - 8 * i).bitwiseAND(_long(0xFF))
+            byte = f"(shiftright({hi}, {56 - 8 * i}) & 255L)"
         else:
-            byte = F.shiftright(lo, 8).bitwiseAND(_long(0xFF)) if i == 8 else lo.bitwiseAND(_long(0xFF))
-        group = byte.bitwiseAND(_long(0x7F))
-        raw = raw.bitwiseOR(F.when(n > i, F.shiftleft(group, 7 * i)).otherwise(_long(0)))
-    zigzag = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(_long(1))))
-    ok = (n <= max_bytes) & (n * 2 <= F.length(w))
-    df = df.withColumns({f"{tag}_v": zigzag, f"{tag}_ok": ok})
-    return df.drop(f"{tag}_w", f"{tag}_hi", f"{tag}_lo")
+            byte = f"(shiftright({lo}, 8) & 255L)" if i == 8 else f"({lo} & 255L)"
+        groups.append(f"(CASE WHEN {n} > {i} THEN shiftleft({byte} & 127L, {7 * i}) ELSE 0L END)")
+    raw = " | ".join(groups)
+    df = _stage(df, {f"{tag}_raw": raw, f"{tag}_ok": f"({n} <= {max_bytes} AND {n} * 2 <= length({w}))"})
+    r = q(f"{tag}_raw")
+    return _stage(df, {f"{tag}_v": f"(shiftrightunsigned({r}, 1) ^ (-({r} & 1L)))"})
 
 
 def _read_value(df: DataFrame, data: str, pos: str, ok: str, fld: AvroField, out: str, tag: str) -> DataFrame:
     """Read one non-union value at ``pos``; sets ``out``, advances ``pos``, narrows ``ok``."""
-    size = F.length(F.col(data))
+    d, p, k = q(data), q(pos), q(ok)
+    v, n, vok = q(f"{tag}_v"), q(f"{tag}_n"), q(f"{tag}_ok")
     if fld.type in ("string", "bytes"):
         df = _read_varint(df, data, pos, tag, 10)
-        v, n = F.col(f"{tag}_v"), F.col(f"{tag}_n")
-        fits = F.col(f"{tag}_ok") & (v >= 0) & (v <= size - F.col(pos) - n + 1)
-        good = F.col(ok) & fits
-        length = F.when(good, v).otherwise(F.lit(0)).cast("int")
-        start = F.col(pos) + n
-        value = F.col(data).substr(start, length)
+        good = f"({k} AND {vok} AND {v} >= 0 AND {v} <= length({d}) - {p} - {n} + 1)"
+        df = _stage(df, {f"{tag}_good": good})
+        g = q(f"{tag}_good")
+        length = f"CAST(CASE WHEN {g} THEN {v} ELSE 0 END AS INT)"
+        value = f"substring({d}, {p} + {n}, {length})"
         if fld.type == "string":
-            value = value.cast("string")
-        df = df.withColumns(
-            {out: F.when(good, value), pos: F.when(good, start + length).otherwise(F.col(pos)), ok: good}
+            value = f"CAST({value} AS STRING)"
+        df = _stage(
+            df,
+            {
+                out: f"CASE WHEN {g} THEN {value} END",
+                pos: f"CASE WHEN {g} THEN {p} + {n} + {length} ELSE {p} END",
+                ok: g,
+            },
         )
-        return df.drop(f"{tag}_v", f"{tag}_n", f"{tag}_ok")
+        return df
     if fld.type in ("int", "long"):
         df = _read_varint(df, data, pos, tag, MAX_VARINT_BYTES[fld.type])
-        v, n = F.col(f"{tag}_v"), F.col(f"{tag}_n")
-        fits = F.col(f"{tag}_ok")
-        if fld.type == "int":
-            fits = fits & v.between(INT_MIN, INT_MAX)
-        good = F.col(ok) & fits
-        df = df.withColumns(
+        fits = f"{vok} AND {v} BETWEEN {INT_MIN} AND {INT_MAX}" if fld.type == "int" else vok
+        df = _stage(df, {f"{tag}_good": f"({k} AND {fits})"})
+        g = q(f"{tag}_good")
+        df = _stage(
+            df,
             {
-                out: F.when(good, v).cast(fld.spark_type),
-                pos: F.when(good, F.col(pos) + n).otherwise(F.col(pos)),
-                ok: good,
-            }
+                out: f"CAST(CASE WHEN {g} THEN {v} END AS {fld.spark_type})",
+                pos: f"CASE WHEN {g} THEN {p} + {n} ELSE {p} END",
+                ok: g,
+            },
         )
-        return df.drop(f"{tag}_v", f"{tag}_n", f"{tag}_ok")
+        return df
     if fld.type == "boolean":
-        byte = F.conv(F.hex(F.col(data).substr(F.col(pos), F.lit(1))), 16, 10).cast("int")
-        good = F.col(ok) & (F.col(pos) <= size) & byte.isin(0, 1)
-        return df.withColumns(
-            {out: F.when(good, byte == 1), pos: F.when(good, F.col(pos) + 1).otherwise(F.col(pos)), ok: good}
+        byte = f"CAST(conv(hex(substring({d}, {p}, 1)), 16, 10) AS INT)"
+        df = _stage(df, {f"{tag}_good": f"({k} AND {p} <= length({d}) AND {byte} IN (0, 1))"})
+        g = q(f"{tag}_good")
+        df = _stage(
+            df,
+            {out: f"CASE WHEN {g} THEN {byte} = 1 END", pos: f"CASE WHEN {g} THEN {p} + 1 ELSE {p} END", ok: g},
         )
+        return df
     raise ValueError(f"unsupported type {fld.type}")
 
 
+def seal(df: DataFrame, produced: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Keep ``keep`` (all other columns by default) and pass ``produced`` through a one-row generator.
+
+    Each decode step refers to the previous step's position several times.
+    Without a boundary, a filter on a decoded column would be pushed down and
+    every step inlined into it, growing the expression exponentially.  Filters
+    are not pushed below a generator for the columns it outputs, so the decode
+    is planned, and run, once.  Working columns left out of both lists are
+    dropped here.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c not in produced]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in produced]))))
+
+
 def decode_binary(df: DataFrame, data: str, schema: RecordSchema, prefix: str = "") -> DataFrame:
     """Decode one Avro binary record at the start of column ``data``.
 
@@ -196,79 +209,88 @@ def decode_binary(df: DataFrame, data: str, schema: RecordSchema, prefix: str =
     ok = false and null fields; so does a null payload.
     """
     pos, ok = f"{prefix}end", f"{prefix}ok"
-    df = df.withColumns({pos: F.lit(1), ok: F.col(data).isNotNull()})
+    original = list(df.columns)
+    df = _stage(df, {pos: "1", ok: f"{q(data)} IS NOT NULL"})
     for i, fld in enumerate(schema.fields):
         out, tag = f"{prefix}{fld.name}", f"{prefix}_f{i}"
         if not fld.nullable:
             df = _read_value(df, data, pos, ok, fld, out, tag)
             continue
-        df = _read_varint(df, data, pos, f"{tag}b", MAX_VARINT_BYTES["int"])
-        branch, n = F.col(f"{tag}b_v"), F.col(f"{tag}b_n")
+        bt = f"{tag}b"
+        df = _read_varint(df, data, pos, bt, MAX_VARINT_BYTES["int"])
         null_at = fld.branches.index("null")
-        good = F.col(ok) & F.col(f"{tag}b_ok") & branch.between(0, 1)
-        df = df.withColumns(
+        b, bn, bok = q(f"{bt}_v"), q(f"{bt}_n"), q(f"{bt}_ok")
+        df = _stage(df, {f"{tag}_u": f"({q(ok)} AND {bok} AND {b} BETWEEN 0 AND 1)"})
+        u = q(f"{tag}_u")
+        df = _stage(
+            df,
             {
-                f"{tag}_isnull": good & (branch == null_at),
-                ok: good,
-                pos: F.when(good, F.col(pos) + n).otherwise(F.col(pos)),
-            }
-        ).drop(f"{tag}b_v", f"{tag}b_n", f"{tag}b_ok")
+                f"{tag}_isnull": f"({u} AND {b} = {null_at})",
+                f"{tag}_go": f"({u} AND {b} <> {null_at})",
+                ok: u,
+                pos: f"CASE WHEN {u} THEN {q(pos)} + {bn} ELSE {q(pos)} END",
+            },
+        )
         # Read the value branch only where the union says a value follows.
-        df = df.withColumn(f"{tag}_go", F.col(ok) & ~F.col(f"{tag}_isnull"))
         df = _read_value(df, data, pos, f"{tag}_go", fld, out, tag)
-        df = df.withColumn(ok, F.col(ok) & (F.col(f"{tag}_isnull") | F.col(f"{tag}_go")))
-        df = df.drop(f"{tag}_isnull", f"{tag}_go")
+        df = _stage(df, {ok: f"({q(ok)} AND ({q(tag + '_isnull')} OR {q(tag + '_go')}))"})
     # Null every field of a failed record, so a failure never leaks partial values.
-    df = df.withColumns({f"{prefix}{f.name}": F.when(F.col(ok), F.col(f"{prefix}{f.name}")) for f in schema.fields})
-    return seal(df, [ok, *[f"{prefix}{f.name}" for f in schema.fields], pos])
+    df = _stage(df, {f"{prefix}{f.name}": f"CASE WHEN {q(ok)} THEN {q(prefix + f.name)} END" for f in schema.fields})
+    return seal(df, [ok, *[f"{prefix}{f.name}" for f in schema.fields], pos], keep=original)
 
 
 # ---------------------------------------------------------------------------
 # Encoding
 
 
-def varint_bytes(value: Column) -> Column:
-    """Avro variable-length bytes of a non-negative (unsigned) 64-bit value."""
+def varint_sql(value: str) -> str:
+    """SQL for the Avro variable-length bytes of a non-negative (unsigned) 64-bit value."""
     parts = []
     for i in range(10):
-        rest = F.shiftrightunsigned(value, 7 * i)
-        more = F.shiftrightunsigned(value, 7 * (i + 1)) != 0
-        byte = rest.bitwiseAND(_long(0x7F)).bitwiseOR(F.when(more, _long(0x80)).otherwise(_long(0)))
-        emit = F.lit(True) if i == 0 else rest != 0
-        parts.append(F.when(emit, F.lpad(F.hex(byte), 2, "0")))
-    return F.unhex(F.concat_ws("", *parts))
+        rest = f"shiftrightunsigned({value}, {7 * i})"
+        more = f"shiftrightunsigned({value}, {7 * (i + 1)}) <> 0"
+        byte = f"(({rest} & 127L) | (CASE WHEN {more} THEN 128L ELSE 0L END))"
+        emit = "true" if i == 0 else f"{rest} <> 0"
+        parts.append(f"CASE WHEN {emit} THEN lpad(hex({byte}), 2, '0') END")
+    return f"unhex(concat_ws('', {', '.join(parts)}))"
 
 
-def zigzag(value: Column) -> Column:
-    """Fold the sign of a 64-bit integer into the lowest bit."""
-    v = value.cast("long")
-    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+def zigzag_sql(value: str) -> str:
+    """SQL folding the sign of a 64-bit integer into the lowest bit."""
+    v = f"CAST({value} AS BIGINT)"
+    return f"(shiftleft({v}, 1) ^ shiftright({v}, 63))"
 
 
-def _encode_value(fld: AvroField, value: Column) -> Column:
+def _encode_value_sql(fld: AvroField, value: str) -> str:
     if fld.type in ("string", "bytes"):
-        raw = value.cast("binary")
-        return F.concat(varint_bytes(zigzag(F.octet_length(raw))), raw)
+        raw = f"CAST({value} AS BINARY)"
+        return f"concat({varint_sql(zigzag_sql(f'octet_length({raw})'))}, {raw})"
     if fld.type in ("int", "long"):
-        return varint_bytes(zigzag(value))
+        return varint_sql(zigzag_sql(value))
     if fld.type == "boolean":
-        return F.unhex(F.when(value, F.lit("01")).otherwise(F.lit("00")))
+        return f"unhex(CASE WHEN {value} THEN '01' ELSE '00' END)"
     raise ValueError(f"unsupported type {fld.type}")
 
 
-def encode_binary(schema: RecordSchema, values: dict[str, Column]) -> Column:
-    """Bare Avro binary encoding of one record from columns named by field."""
+def encode_binary_sql(schema: RecordSchema, values: dict[str, str]) -> str:
+    """SQL for the bare Avro binary encoding of one record; ``values`` maps fields to SQL expressions."""
     parts = []
     for fld in schema.fields:
         v = values[fld.name]
         if fld.nullable:
             null_at = fld.branches.index("null")
-            head_null = varint_bytes(zigzag(F.lit(null_at)))
-            head_value = varint_bytes(zigzag(F.lit(1 - null_at)))
-            parts.append(F.when(v.isNull(), head_null).otherwise(F.concat(head_value, _encode_value(fld, v))))
+            head_null = varint_sql(zigzag_sql(str(null_at)))
+            head_value = varint_sql(zigzag_sql(str(1 - null_at)))
+            parts.append(f"CASE WHEN {v} IS NULL THEN {head_null} ELSE concat({head_value}, {_encode_value_sql(fld, v)}) END")
         else:
-            parts.append(_encode_value(fld, v))
-    return F.concat(*parts)
+            parts.append(_encode_value_sql(fld, v))
+    return f"concat({', '.join(parts)})"
+
+
+def encode_binary(schema: RecordSchema, values: dict[str, str] | None = None) -> Column:
+    """Bare Avro binary encoding of one record, from the columns named by its fields by default."""
+    names = values or {f.name: q(f.name) for f in schema.fields}
+    return F.expr(encode_binary_sql(schema, names))
 
 
 def frame(fingerprint_hex: str, body: Column) -> Column:

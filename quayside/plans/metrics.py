@@ -167,7 +167,7 @@ def quantile_rows(df: DataFrame, value: str, out: str, quantiles=QUANTILES) -> D
 
 def encoded_record(schema: RecordSchema = REQUEST_METRIC_SCHEMA) -> Column:
     """Bare Avro binary payload of the record held in the columns named by its fields."""
-    return encode_binary(schema, {n: F.col(n) for n in schema.names})
+    return encode_binary(schema)
 
 
 # ---------------------------------------------------------------------------
