@@ -146,15 +146,17 @@ def quarantine(spark: SparkSession, rows: DataFrame, rejects: str) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull())
 
 
-def upsert(spark: SparkSession, kt: KeyedTable, changes: DataFrame) -> None:
+def upsert(spark: SparkSession, kt: KeyedTable, changes: DataFrame, quarantined: bool = False) -> None:
     """Copy-on-write upsert of change rows (one batch or many) into the keyed table.
 
     Only the partitions holding touched keys are read and rewritten.  For the
     bucket layout the touched buckets are listed first (at most ``buckets``
     values) and turned into a partition filter; for the key layout a semi
-    join with the touched keys selects the stored rows.
+    join with the touched keys selects the stored rows.  ``quarantined`` says
+    the key-less rows were already set aside, so only keyed rows are applied.
     """
-    good = kt.with_partition(quarantine(spark, changes, kt.rejects))
+    keyed_rows = changes.where(F.col(KEY).isNotNull()) if quarantined else quarantine(spark, changes, kt.rejects)
+    good = kt.with_partition(keyed_rows)
     stored = spark.table(kt.table)
     if kt.layout == "bucket":
         touched = [r[0] for r in good.select("bucket_lo").distinct().collect()]
@@ -184,12 +186,17 @@ def upsert_load(
     kt: KeyedTable,
     last_batch: int | None = None,
 ) -> KeyedTable:
-    """Load bookings as the initial batch, then upsert change batches in ascending order."""
+    """Load bookings as the initial batch, then upsert change batches in ascending order.
+
+    Key-less rows of every batch are quarantined in one pass first; each
+    batch then costs one upsert job.
+    """
+    if last_batch is not None:
+        changes = changes.where(F.col("batch_no") <= last_batch)
     upsert(spark, kt, bookings_as_changes(bookings))
+    quarantine(spark, changes, kt.rejects)
     for b in batch_numbers(changes):
-        if last_batch is not None and b > last_batch:
-            break
-        upsert(spark, kt, changes.where(F.col("batch_no") == b))
+        upsert(spark, kt, changes.where(F.col("batch_no") == b), quarantined=True)
     return kt
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,14 +142,17 @@ def timed_records(decoded: DataFrame) -> DataFrame:
     return drop_copies(records, "message_id")
 
 
-def late_flags(records: DataFrame, bound_ms: int = LATE_BOUND_MS) -> DataFrame:
+def late_flags(records: DataFrame, bound_ms: int = LATE_BOUND_MS, arrivals: DataFrame | None = None) -> DataFrame:
     """Flag records whose event time is more than ``bound_ms`` behind the latest earlier event time.
 
     Arrival is publish time then message id; the running maximum comes from
     ``prior_max`` in blocks of publish time, so no single task sees every row.
+    The block width is sized from ``arrivals`` (by default the records), any
+    table with the same publish times, such as the raw messages, which are
+    cheaper to scan than decoded records.
     """
     position = F.unix_micros("publish_time")
-    block = arrival_blocks(records, position)
+    block = arrival_blocks(arrivals if arrivals is not None else records, position)
     flagged = prior_max(records, "event_time", arrival_order(), block, out="prior_max")
     late = F.coalesce(F.col("event_time") < F.col("prior_max") - F.expr(f"INTERVAL {bound_ms} MILLISECONDS"), F.lit(False))
     return flagged.select("message_id", "event_time", "prior_max", late.alias("late"))
@@ -280,9 +284,13 @@ def metric_decode_failures(spark: SparkSession, source_dir: str) -> DataFrame:
         (("message_id", "string"), ("publish_time", "timestamp"), ("encoding", "string"),
          ("reason", "string"), ("data", "binary")),
     )
-    decoded = _decoded(spark, source_dir)
-    append(decoded_records(decoded), decoded_t)
-    append(failed_messages(decoded), failed_t)
+    # Both tables come from one decode: it is kept (spilling to disk as needed) for the two writes.
+    decoded = _decoded(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append(decoded_records(decoded), decoded_t)
+        append(failed_messages(decoded), failed_t)
+    finally:
+        decoded.unpersist()
     return spark.table(failed_t)
 
 
@@ -327,7 +335,8 @@ def metric_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metric_late_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records more than 20 seconds behind the latest event time received before them."""
-    return late_flags(timed_records(_decoded(spark, source_dir)))
+    raw = read_messages(spark, messages_path(source_dir))
+    return late_flags(timed_records(_decoded(spark, source_dir)), arrivals=raw)
 
 
 def metric_archive_decode(spark: SparkSession, source_dir: str) -> DataFrame:
