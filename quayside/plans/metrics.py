@@ -355,3 +355,170 @@ def metric_archive_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
     """Archived payloads that cannot be decoded, with the reason."""
     decoded, _ = decoded_archive(spark, source_dir, CURRENT_REVISION)
     return decoded.where(~F.col("ok")).select("archive_id", "reason")
+
+
+# ---------------------------------------------------------------------------
+# Expected results in plain SQL over the source tables, used by the tests.
+#
+# The statements decode payloads byte by byte from their hex text, following
+# the Avro rules directly; they share nothing with the Spark expressions above.
+
+
+def _sql_byte(offset: str) -> str:
+    """Byte at a 0-based offset of the payload hex ``_h``, null past the end."""
+    o = f"CAST({offset} AS BIGINT)"
+    return f"(CASE WHEN {o} * 2 + 2 <= length(_h) THEN ('0x' || substr(_h, {o} * 2 + 1, 2))::INTEGER END)"
+
+
+def _sql_varint(src: str, pos: str, tag: str, max_bytes: int) -> str:
+    """Add {tag}_n (bytes used, null when the varint does not end in time) and {tag}_v (its value)."""
+    ends = " ".join(f"WHEN {_sql_byte(f'{pos} + {i}')} < 128 THEN {i + 1}" for i in range(max_bytes))
+    s1 = f"SELECT *, CASE {ends} END AS {tag}_n FROM ({src})"
+    terms = " + ".join(
+        f"(CASE WHEN {i} < {tag}_n THEN (({_sql_byte(f'{pos} + {i}')} & 127)::HUGEINT << {7 * i}) ELSE 0 END)"
+        for i in range(max_bytes)
+    )
+    s2 = f"SELECT *, ({terms}) AS {tag}_r FROM ({s1})"
+    return f"SELECT *, xor({tag}_r >> 1, -({tag}_r & 1)) AS {tag}_v FROM ({s2})"
+
+
+def _sql_string(src: str, pos: str, ok: str, tag: str, out: str, new_pos: str, new_ok: str) -> str:
+    s = _sql_varint(src, pos, tag, 10)
+    fits = f"({ok} AND {tag}_n IS NOT NULL AND {tag}_v >= 0 AND {pos} + {tag}_n + {tag}_v <= length(_h) // 2)"
+    value = f"try(decode(unhex(substr(_h, CAST({pos} + {tag}_n AS BIGINT) * 2 + 1, CAST({tag}_v AS BIGINT) * 2))))"
+    return (
+        f"SELECT *, {fits} AS {new_ok}, CASE WHEN {fits} THEN {value} END AS {out}, "
+        f"CASE WHEN {fits} THEN CAST({pos} + {tag}_n + {tag}_v AS BIGINT) ELSE {pos} END AS {new_pos} FROM ({s})"
+    )
+
+
+def _sql_int(src: str, pos: str, ok: str, tag: str, out: str, new_pos: str, new_ok: str) -> str:
+    s = _sql_varint(src, pos, tag, 5)
+    fits = f"({ok} AND {tag}_n IS NOT NULL AND {tag}_v BETWEEN -2147483648 AND 2147483647)"
+    return (
+        f"SELECT *, {fits} AS {new_ok}, CASE WHEN {fits} THEN CAST({tag}_v AS INTEGER) END AS {out}, "
+        f"CASE WHEN {fits} THEN {pos} + {tag}_n ELSE {pos} END AS {new_pos} FROM ({s})"
+    )
+
+
+def avro_binary_sql(source: str, blob: str, keep: list[str]) -> str:
+    """DuckDB statement: ``keep`` columns of ``source``, then ok and the request-metric fields of ``blob``."""
+    s = f"SELECT *, hex({blob}) AS _h, 0::BIGINT AS p0, ({blob}) IS NOT NULL AS ok0 FROM ({source})"
+    s = _sql_string(s, "p0", "ok0", "a", "v_request_id", "p1", "ok1")
+    s = _sql_string(s, "p1", "ok1", "b", "v_flight_id", "p2", "ok2")
+    s = _sql_int(s, "p2", "ok2", "c", "v_status", "p3", "ok3")
+    s = _sql_varint(s, "p3", "u", 5)
+    s = (
+        f"SELECT *, (ok3 AND u_n IS NOT NULL AND u_v IN (0, 1)) AS ok4, u_v = 0 AS u_null, "
+        f"CASE WHEN u_n IS NOT NULL THEN p3 + u_n ELSE p3 END AS p4 FROM ({s})"
+    )
+    s = _sql_string(s, "p4", "(ok4 AND NOT u_null)", "d", "v_created_at", "p5", "ok5")
+    ok = "COALESCE(ok4 AND (u_null OR ok5), false)"
+    cols = ", ".join(keep)
+    fields = ", ".join(f"CASE WHEN {ok} THEN v_{n} END AS {n}" for n in FIELDS)
+    return f"SELECT {cols}, {ok} AS ok, {fields} FROM ({s})"
+
+
+def avro_json_sql(source: str, text: str, keep: list[str]) -> str:
+    """DuckDB statement: ``keep`` columns, then ok and the fields of the strict Avro JSON in ``text``."""
+    t = "_valid_json"
+    ok = (
+        f"COALESCE({t} IS NOT NULL AND json_type({t}) = 'OBJECT'"
+        f" AND json_type({t}, '$.request_id') = 'VARCHAR'"
+        f" AND json_type({t}, '$.flight_id') = 'VARCHAR'"
+        f" AND json_type({t}, '$.status') IN ('BIGINT', 'UBIGINT')"
+        f" AND TRY_CAST(json_extract({t}, '$.status') AS HUGEINT) BETWEEN -2147483648 AND 2147483647"
+        f" AND (json_type({t}, '$.created_at') = 'NULL'"
+        f"      OR (json_type({t}, '$.created_at') = 'OBJECT'"
+        f"          AND json_keys({t}, '$.created_at') = ['string']"
+        f"          AND json_type({t}, '$.created_at.string') = 'VARCHAR')), false)"
+    )
+    values = {
+        "request_id": f"json_extract_string({t}, '$.request_id')",
+        "flight_id": f"json_extract_string({t}, '$.flight_id')",
+        "status": f"CAST(json_extract({t}, '$.status') AS INTEGER)",
+        "created_at": f"json_extract_string({t}, '$.created_at.string')",
+    }
+    fields = ", ".join(f"CASE WHEN ok THEN {values[n]} END AS {n}" for n in FIELDS)
+    cols = ", ".join(keep)
+    valid = f"SELECT *, CASE WHEN json_valid({text}) THEN {text} END AS {t} FROM ({source})"
+    return f"SELECT {cols}, ok, {fields} FROM (SELECT *, {ok} AS ok FROM ({valid}))"
+
+
+MESSAGES_WITH_ENCODING_SQL = """
+SELECT message_id, publish_time, ordering_key, attributes['googclient_schemaencoding'] AS encoding, data
+FROM metric_messages
+"""
+
+_KEEP = ["message_id", "publish_time", "encoding", "data"]
+_BINARY = avro_binary_sql(
+    f"SELECT * FROM ({MESSAGES_WITH_ENCODING_SQL}) WHERE encoding = 'BINARY'", "data", _KEEP
+)
+_JSON = avro_json_sql(
+    f"SELECT *, try(decode(data)) AS _text FROM ({MESSAGES_WITH_ENCODING_SQL}) WHERE encoding = 'JSON'", "_text", _KEEP
+)
+_FIELDS = ", ".join(FIELDS)
+
+DECODED_MESSAGES_SQL = f"""
+SELECT *, CASE WHEN encoding IS NULL OR encoding NOT IN ('BINARY', 'JSON') THEN 'encoding'
+               WHEN NOT ok THEN 'payload' END AS reason
+FROM ({_BINARY}
+      UNION ALL {_JSON}
+      UNION ALL SELECT message_id, publish_time, encoding, data, false AS ok,
+                       NULL::VARCHAR, NULL::VARCHAR, NULL::INTEGER, NULL::VARCHAR
+                FROM ({MESSAGES_WITH_ENCODING_SQL})
+                WHERE encoding IS NULL OR encoding NOT IN ('BINARY', 'JSON'))
+"""
+
+BINARY_DECODE_SQL = f"SELECT message_id, ok, {_FIELDS} FROM ({DECODED_MESSAGES_SQL}) WHERE encoding = 'BINARY'"
+JSON_DECODE_SQL = f"SELECT message_id, ok, {_FIELDS} FROM ({DECODED_MESSAGES_SQL}) WHERE encoding = 'JSON'"
+DECODE_FAILURES_SQL = f"""
+SELECT message_id, publish_time, encoding, reason, data FROM ({DECODED_MESSAGES_SQL}) WHERE NOT ok
+"""
+DECODE_SUMMARY_SQL = f"""
+SELECT encoding, count(*) AS messages, count(*) FILTER (WHERE ok) AS decoded, count(*) FILTER (WHERE NOT ok) AS failed
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY encoding
+"""
+DECODED_RECORDS_SQL = f"SELECT message_id, {_FIELDS} FROM ({DECODED_MESSAGES_SQL}) WHERE ok"
+
+EVENT_TIME_SQL = """
+CASE WHEN regexp_full_match(created_at, '[+-]?[0-9]+')
+          AND TRY_CAST(created_at AS HUGEINT) BETWEEN -9223372036854775 AND 9223372036854775
+     THEN make_timestamp(CAST(created_at AS BIGINT) * 1000) END
+"""
+EVENT_TIMES_SQL = f"SELECT message_id, created_at, {EVENT_TIME_SQL} AS event_time FROM ({DECODED_MESSAGES_SQL}) WHERE ok"
+
+TIMED_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY message_id) AS copy
+  FROM (SELECT message_id, publish_time, {_FIELDS}, {EVENT_TIME_SQL} AS event_time
+        FROM ({DECODED_MESSAGES_SQL}) WHERE ok))
+WHERE copy = 1 AND event_time IS NOT NULL
+"""
+
+LATE_METRICS_SQL = f"""
+SELECT message_id, event_time, prior_max,
+       COALESCE(event_time < prior_max - INTERVAL 20 SECOND, false) AS late
+FROM (SELECT message_id, event_time,
+             max(event_time) OVER (ORDER BY publish_time, length(ltrim(message_id, '0')), ltrim(message_id, '0')
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM ({TIMED_RECORDS_SQL}))
+"""
+
+LATEST_PER_FLIGHT_SQL = f"""
+SELECT flight_id, request_id, status, created_at, event_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id
+             ORDER BY event_time DESC, publish_time DESC,
+                      length(ltrim(message_id, '0')) DESC, ltrim(message_id, '0') DESC) AS pick
+  FROM ({TIMED_RECORDS_SQL}))
+WHERE pick = 1
+"""
+
+FLIGHT_BUCKETS_SQL = f"""
+SELECT flight_id, h AS hash, h - h % 536870912 AS bucket_lo, records FROM (
+  SELECT flight_id, CAST(('0x' || substring(md5(flight_id), 1, 8)) AS BIGINT) AS h, count(*) AS records
+  FROM ({TIMED_RECORDS_SQL}) GROUP BY flight_id)
+"""
+
+DISTINCT_MESSAGES_SQL = f"SELECT DISTINCT * FROM ({MESSAGES_WITH_ENCODING_SQL})"
+LANDED_MESSAGES_SQL = f"SELECT message_id, publish_time, encoding, data FROM ({MESSAGES_WITH_ENCODING_SQL})"

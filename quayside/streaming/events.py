@@ -103,7 +103,7 @@ def event_watermark_trace(spark: SparkSession, source_dir: str, files: int = 8)
     )
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.withColumn("watermark", F.max("max_event_time").over(earlier) - F.expr(f"INTERVAL {DELAY_MS} MILLISECONDS"))
-    late = spark.table(trace).join(F.broadcast(marks.select("batch_id", "watermark")), "batch_id")
+    late = spark.table(trace).join(marks.select("batch_id", "watermark"), "batch_id")
     late_counts = late.groupBy("batch_id").agg(F.count(F.when(F.col("event_time") < F.col("watermark"), 1)).alias("late_rows"))
     return marks.join(late_counts, "batch_id").select("batch_id", "rows", "late_rows", "max_event_time", "watermark")
 

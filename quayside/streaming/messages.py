@@ -123,6 +123,31 @@ def run_ingest(spark: SparkSession, landing: str, run: str, tables: IngestTables
     run_until_drained(writer)
 
 
+def start_ingest(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    tables: IngestTables,
+    name: str,
+    max_files: int | None = None,
+    interval: str = "10 seconds",
+):
+    """Start the decoding ingest as a continuing stream, one micro-batch per ``interval``.
+
+    The query name and checkpoint stay the same across restarts, so a
+    restarted query resumes after the last committed batch.  Returns the
+    running ``StreamingQuery``.
+    """
+    return (
+        decode_stream(spark, landing, max_files)
+        .writeStream.foreachBatch(ingest_batch(tables))
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def ingested_records(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return spark.table(tables.records).select("message_id", *FIELDS)
 

@@ -86,3 +86,22 @@ def test_landing_read_is_independent_of_parallelism(spark, data_root):
     a = sorted(ms.message_landing_read(spark, source, parallelism=2).collect())
     b = sorted(ms.message_landing_read(spark, source, parallelism=5).collect())
     assert a == b and len(a) == spark.read.parquet(metrics.messages_path(source)).count()
+
+
+def test_continuing_ingest_resumes_after_stop(spark, data_root):
+    from quayside.plans.lake import run_warehouse
+
+    source = f"{data_root}/sf0.001"
+    run = job_dir(spark, "continuing")
+    tables = ms.create_ingest_tables(spark, run_warehouse(spark, "continuing"))
+    ms.land_messages(spark, source, f"{run}/landing", files=4)
+    name = unique_name("continuing")
+    query = ms.start_ingest(spark, f"{run}/landing", f"{run}/cp", tables, name, max_files=2, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    first = spark.table(tables.records).count()
+    ms.land_messages(spark, source, f"{run}/landing", files=2)
+    query = ms.start_ingest(spark, f"{run}/landing", f"{run}/cp", tables, name, max_files=2, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert spark.table(tables.records).count() == 2 * first
