@@ -625,7 +625,7 @@ BATCH_OUTCOMES_SQL = f"""
 WITH versions AS ({ALL_VERSIONS_SQL}),
 best AS (SELECT book_ref, batch_no, max(book_date) AS best FROM versions
          WHERE book_ref IS NOT NULL GROUP BY book_ref, batch_no),
-judged AS (
+outcomes AS (
   SELECT b.batch_no,
          CASE WHEN (SELECT count(*) FROM versions v WHERE v.book_ref = b.book_ref AND v.batch_no < b.batch_no) = 0
                 THEN 'inserted'
@@ -641,5 +641,5 @@ SELECT batch_no,
        count(*) FILTER (WHERE outcome = 'updated') AS updated,
        count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged,
        count(*) FILTER (WHERE outcome = 'rejected') AS rejected
-FROM judged GROUP BY batch_no
+FROM outcomes GROUP BY batch_no
 """

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from avro_reference import METRIC_FIELDS, Bad, read_binary, read_json, write_binary
+from avro_plain import METRIC_FIELDS, Bad, read_binary, read_json, write_binary
 from quayside.functions.avro import RecordSchema, decode_binary, encode_binary, frame, resolve_fields
 from quayside.functions.avro_json import decode_json
 from quayside.plans.metrics import REQUEST_METRIC_SCHEMA as SCHEMA
