@@ -149,22 +149,16 @@ def quarantine(spark: SparkSession, rows: DataFrame, rejects: str) -> DataFrame:
 def upsert(spark: SparkSession, kt: KeyedTable, changes: DataFrame, quarantined: bool = False) -> None:
     """Copy-on-write upsert of change rows (one batch or many) into the keyed table.
 
-    Only the partitions holding touched keys are read and rewritten.  For the
-    bucket layout the touched buckets are listed first (at most ``buckets``
-    values) and turned into a partition filter; for the key layout a semi
-    join with the touched keys selects the stored rows.  ``quarantined`` says
-    the key-less rows were already set aside, so only keyed rows are applied.
+    Only the partitions holding touched keys are read and rewritten: stored
+    rows are semi-joined with the touched partition values, which Spark turns
+    into dynamic partition pruning of the scan when that list is small (a few
+    buckets), and dynamic overwrite replaces just the partitions written.
+    ``quarantined`` says the key-less rows were already set aside, so only
+    keyed rows are applied.
     """
     keyed_rows = changes.where(F.col(KEY).isNotNull()) if quarantined else quarantine(spark, changes, kt.rejects)
     good = kt.with_partition(keyed_rows)
-    stored = spark.table(kt.table)
-    if kt.layout == "bucket":
-        touched = [r[0] for r in good.select("bucket_lo").distinct().collect()]
-        if not touched:
-            return
-        stored = stored.where(F.col("bucket_lo").isin(touched))
-    else:
-        stored = stored.join(good.select(KEY).distinct(), KEY, "left_semi")
+    stored = spark.table(kt.table).join(good.select(kt.partition).distinct(), kt.partition, "left_semi")
     merged = winners(stored.unionByName(good))
     overwrite_partitions(spark, merged.select(*spark.table(kt.table).columns), kt.table)
 

@@ -152,7 +152,7 @@ def ingested_records(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return spark.table(tables.records).select("message_id", *FIELDS)
 
 
-def metric_stream_print(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
+def metric_stream_print(spark: SparkSession, source_dir: str, max_files: int = 8) -> DataFrame:
     """Decoded records of the message stream, ingested with a checkpoint and at most ``max_files`` files per batch."""
     run = job_dir(spark, "metric_stream_print")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_stream_print"))
@@ -161,7 +161,7 @@ def metric_stream_print(spark: SparkSession, source_dir: str, max_files: int = 4
     return ingested_records(spark, tables)
 
 
-def metric_rate_limited_ingest(spark: SparkSession, source_dir: str, max_files: int = 2, files: int = 32) -> DataFrame:
+def metric_rate_limited_ingest(spark: SparkSession, source_dir: str, max_files: int = 4, files: int = 16) -> DataFrame:
     """A backlog of ``files`` landed files ingested at most ``max_files`` per micro-batch."""
     run = job_dir(spark, "metric_rate_limited_ingest")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_rate_limited"))

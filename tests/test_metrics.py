@@ -115,7 +115,7 @@ def test_flight_jobs_agree(spark, data_root):
 
 def test_backfill_prefers_latest_event_time(spark, data_root):
     source = f"{data_root}/sf0.001"
-    candidates, _ = flights.backfill_candidates(spark, source)
+    candidates, _ = flights.backfill_candidates(*flights.backfill_inputs(spark, source))
     best = {}
     for r in candidates.collect():
         key = (r.event_time, r.arrival, r.source_rank, r.id_key.digits, r.id_key.text)
