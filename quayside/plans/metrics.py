@@ -31,6 +31,7 @@ from quayside.functions.avro_json import decode_json
 from quayside.functions.values import digits_order_key, epoch_millis_time, millis_between
 from quayside.operators.arrival import arrival_blocks, prior_max
 from quayside.operators.latest import drop_copies
+from quayside.operators.parallelism import spread
 from quayside.plans.lake import append, create_table, run_warehouse
 from quayside.sources.messages import BINARY, JSON, encoding_of, read_messages
 
@@ -102,7 +103,7 @@ def decode_messages(df: DataFrame, schema: RecordSchema = REQUEST_METRIC_SCHEMA)
 
 def decoded_messages(spark: SparkSession, path: str) -> DataFrame:
     """Every stored message with its decoding outcome and encoding attribute."""
-    msgs = read_messages(spark, path)
+    msgs = spread(read_messages(spark, path))
     return decode_messages(msgs.withColumn("encoding", encoding_of("attributes")))
 
 
@@ -243,7 +244,7 @@ def decode_framed(df: DataFrame, payload: str, registry: Registry, reader: Recor
 def decoded_archive(spark: SparkSession, source_dir: str, reader_revision: int | None = CURRENT_REVISION) -> DataFrame:
     registry = load_registry(spark, registry_path(source_dir))
     _, reader = registry.revision(reader_revision if reader_revision is not None else registry.newest)
-    archive = spark.read.parquet(archive_path(source_dir))
+    archive = spread(spark.read.parquet(archive_path(source_dir)))
     return decode_framed(archive, "payload", registry, reader), reader
 
 
@@ -256,7 +257,7 @@ def _decoded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _decode_one(spark: SparkSession, source_dir: str, encoding: str) -> DataFrame:
-    msgs = read_messages(spark, messages_path(source_dir)).withColumn("encoding", encoding_of("attributes"))
+    msgs = spread(read_messages(spark, messages_path(source_dir))).withColumn("encoding", encoding_of("attributes"))
     picked = msgs.where(F.col("encoding") == F.lit(encoding)).select("message_id", "encoding", "data")
     return decode_messages(picked).select("message_id", "ok", *FIELDS)
 
