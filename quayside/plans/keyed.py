@@ -159,8 +159,9 @@ def upsert(spark: SparkSession, kt: KeyedTable, changes: DataFrame, quarantined:
     keyed_rows = changes.where(F.col(KEY).isNotNull()) if quarantined else quarantine(spark, changes, kt.rejects)
     good = kt.with_partition(keyed_rows)
     stored = spark.table(kt.table).join(good.select(kt.partition).distinct(), kt.partition, "left_semi")
-    merged = winners(stored.unionByName(good))
-    overwrite_partitions(spark, merged.select(*spark.table(kt.table).columns), kt.table)
+    merged = winners(stored.unionByName(good)).select(*spark.table(kt.table).columns)
+    # Rows go to the writer grouped by partition, so each partition gets few files; a hot one is split.
+    overwrite_partitions(spark, merged.hint("rebalance", kt.partition), kt.table)
 
 
 def snapshot(spark: SparkSession, kt: KeyedTable) -> DataFrame:
@@ -241,8 +242,8 @@ def compact_changes(spark: SparkSession, kt: KeyedTable, log: tuple[str, str]) -
         stored = stored.where(F.col("bucket_lo").isin(touched))
     else:
         stored = stored.join(good.select(KEY).distinct(), KEY, "left_semi")
-    merged = winners(stored.unionByName(good))
-    overwrite_partitions(spark, merged.select(*spark.table(kt.table).columns), kt.table)
+    merged = winners(stored.unionByName(good)).select(*spark.table(kt.table).columns)
+    overwrite_partitions(spark, merged.hint("rebalance", kt.partition), kt.table)
     drop_partitions(spark, log[0], "batch_no", pending)
     return pending
 

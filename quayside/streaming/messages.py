@@ -281,7 +281,7 @@ def compact_flights(spark: SparkSession, tables: FlightTables) -> list[int]:
     touched = [r[0] for r in changes.select("bucket_lo").distinct().collect()]
     stored = spark.table(tables.base).where(F.col("bucket_lo").isin(touched))
     merged = latest_per_key(stored.unionByName(changes), "flight_id", flight_order())
-    overwrite_partitions(spark, merged.select(*spark.table(tables.base).columns), tables.base)
+    overwrite_partitions(spark, merged.select(*spark.table(tables.base).columns).hint("rebalance", "bucket_lo"), tables.base)
     drop_partitions(spark, tables.changes, "batch_id", pending)
     return pending
 
