@@ -11,7 +11,6 @@ functions of ``(spark, source_dir)`` at the end run a job over the
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

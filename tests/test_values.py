@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from quayside.functions.formats import booking_json_line, event_line, row_line
 from quayside.functions.hashing import equal_bucket_lo, key_hash
