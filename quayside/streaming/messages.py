@@ -286,7 +286,7 @@ def compact_flights(spark: SparkSession, tables: FlightTables) -> list[int]:
     return pending
 
 
-def run_flight_upsert(spark: SparkSession, source_dir: str, job: str, max_files: int = 4) -> FlightTables:
+def run_flight_upsert(spark: SparkSession, source_dir: str, job: str, max_files: int = 8) -> FlightTables:
     run = job_dir(spark, job)
     tables = create_flight_tables(spark, run_warehouse(spark, job))
     land_messages(spark, source_dir, f"{run}/landing")
