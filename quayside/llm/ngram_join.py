@@ -6,12 +6,15 @@ only its first document takes part in what follows:
 
 1.  A document can only link if most of its shingles occur elsewhere.  A sample
     of each set shows which documents those are.
-2.  Their shingles are ordered from rare to frequent.  Sets that are similar
+2.  Shingles that only one of them has are counted exactly.  They bound the
+    similarity of a document with any other, and rule most documents out.
+3.  The shingles of the rest are ordered from rare to frequent.  Sets that are similar
     enough share one of the first quarter (the prefix).  Documents with the
     same prefix and size form a group, and groups that share a prefix shingle
     and have fitting sizes are candidates.
-3.  Candidates are verified on the whole sets.  First each group is compared
-    with the first and last group of each of its shingles only, which joins a
+4.  Candidates are verified on the whole sets.  First each group is compared
+    with two groups of each of its shingles only, one of them that with the
+    fewest shingles of its own, which is most like the others.  That joins a
     large family of near copies by few pairs.  Then all pairs that are still in
     different components are compared.
 """
@@ -91,6 +94,24 @@ def _pack_sets(batches):
         yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def _flatten(batches):
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            rows = batch.slice(at, 256)
+            sets = [np.frombuffer(s, np.int64) for s in rows.column(1).to_pylist()]
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(owner)), pa.array(np.concatenate(sets))], ["doc_id", "token"])
+
+
+def _with_own(sets: DataFrame) -> DataFrame:
+    """The sets that can link at all, with ``n`` and ``own``, the number of shingles that no other set has."""
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    single = sets.mapInArrow(_flatten, f"doc_id {kind}, token long").groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    sized = sets.withColumn("n", F.length("shingles") / 8).join(own, "doc_id", "left").fillna(0, ["own"])
+    return sized.where(100 * (F.col("n") - F.col("own")) >= PERCENT * F.col("n")).select("doc_id", "shingles", "own")
+
+
 def _count_bins(batches):
     counts = np.zeros(FREQUENCY_BINS, np.int64)
     for batch in batches:
@@ -101,7 +122,7 @@ def _count_bins(batches):
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``doc_id``, set size, group and prefix of every set, rare shingles first.
+    """``doc_id``, set size, own shingles, group and prefix of every set, rare shingles first.
 
     Frequencies are counted in a fixed number of bins.  Any order that all
     sets share finds every pair; the bins only keep frequent shingles last.
@@ -122,12 +143,12 @@ def _prefixes(sets: DataFrame) -> DataFrame:
                 groups.append(mix(chosen * np.uint64(2) + np.uint64(1)).sum(dtype=np.uint64) ^ mix(np.array([len(s)], np.uint64))[0])
                 prefixes.append(chosen.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), signed(np.array(groups, np.uint64)), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n", "gid", "prefix"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), signed(np.array(groups, np.uint64)), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "own", "n", "gid", "prefix"],
             )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return sets.mapInArrow(prefix, f"doc_id {kind}, n long, gid long, prefix array<long>")
+    return sets.mapInArrow(prefix, f"doc_id {kind}, own long, n long, gid long, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -150,23 +171,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _fitting(a: str, b: str):
-    return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
+    """Whether two sets can be similar enough, by their sizes and the shingles that only they have."""
+    common = F.least(F.col(f"{a}n") - F.col(f"{a}own"), F.col(f"{b}n") - F.col(f"{b}own"))
+    return (100 * common >= PERCENT * (common + F.col(f"{a}own") + F.col(f"{b}own"))) & (
+        100 * F.least(f"{a}n", f"{b}n") >= PERCENT * F.greatest(f"{a}n", f"{b}n")
+    )
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links that connect all similar sets; not every pair of a component is among them."""
+    sets = stored(_with_own(sets), "open-sets")
     members = stored(_prefixes(sets), "prefixes")
-    groups = members.groupBy("gid", "n").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"))
+    groups = members.groupBy("gid", "n").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"), F.min("own").alias("own"))
     tokens = stored(
-        members.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("gid", "n", "doc_id", F.explode("prefix").alias("token")),
+        members.select("doc_id", "prefix").join(groups.withColumnRenamed("rep", "doc_id"), "doc_id")
+        .select("gid", "n", "own", "doc_id", F.explode("prefix").alias("token")),
         "prefix-shingles",
     )
     ends = tokens.groupBy("token").agg(
-        F.min(F.struct("gid", "n", "doc_id")).alias("lo"), F.max(F.struct("gid", "n", "doc_id")).alias("hi")
-    ).where("lo.gid <> hi.gid")
-    near = tokens.join(ends, "token").select(
-        "doc_id", "n", F.explode(F.array("lo", "hi")).alias("end")
-    ).where((F.col("end.doc_id") != F.col("doc_id")) & _fitting("n", "end.n"))
+        F.min(F.struct("own", "gid", "n", "doc_id")).alias("lo"), F.min(F.struct("gid", "own", "n", "doc_id")).alias("hi"), F.count("*").alias("groups")
+    ).where("groups > 1").select("token", F.explode(F.array("lo", F.struct("hi.own", "hi.gid", "hi.n", "hi.doc_id"))).alias("end"))
+    near = tokens.join(ends, "token").where((F.col("end.doc_id") != F.col("doc_id")) & _fitting("", "end."))
     pairs = near.select(F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b"))
     inside = members.join(groups.where("rep <> last"), ["gid", "n"]).where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     tried = stored(pairs.union(inside).distinct(), "first-candidates")
@@ -178,13 +203,13 @@ def _links(sets: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     spread = placed.groupBy("gid").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed = tokens.select("token", "gid", "n").join(spread, "gid")
+    mixed = tokens.select("token", "gid", "n", "own").join(spread, "gid")
     open_tokens = mixed.groupBy("token").agg(F.min("lo").alias("least"), F.max("hi").alias("most")).where("least <> most")
     mixed = stored(mixed.join(open_tokens.select("token"), "token"), "open-shingles")
     x, y = mixed.alias("x"), mixed.alias("y")
     rest = x.join(
         y,
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid")) & _fitting("x.n", "y.n")
+        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid")) & _fitting("x.", "y.")
         & ((F.col("x.lo") != F.col("y.lo")) | (F.col("x.hi") != F.col("y.hi")) | (F.col("x.lo") != F.col("x.hi"))),
     ).select(F.col("x.gid").alias("g"), F.col("y.gid").alias("h")).distinct()
     p, q = placed.alias("p"), placed.alias("q")
