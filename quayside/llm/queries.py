@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, html_text, language, line_dedup, ngram_join, pseudonyms, quality, sentencepiece_bpe, toxicity
+from quayside.llm import decontamination, html_text, language, line_dedup, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
 from quayside.llm.tables import one_in_four, ship_package
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -80,4 +80,5 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 
 def document_repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """What remains of every document without 100-byte strings that occur earlier."""
-    raise NotImplementedError
+    cleaned = repeated_substrings.remove_repeated_substrings(read(spark, source, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
