@@ -33,11 +33,23 @@ def _typed(v: Column, path: str, fld: AvroField) -> tuple[Column, Column]:
     return check, value
 
 
+def _one_value(text: str) -> Column:
+    """Whether the text is valid UTF-8 and holds one JSON value with nothing after it.
+
+    Spark's parser stops at the end of the first value.  Inside an array, and
+    as a member of an object, anything that follows breaks the text.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    alone = F.try_variant_get(inside, "$[0]", "variant").isNotNull() & F.try_variant_get(inside, "$[1]", "variant").isNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}"))).isNotNull()
+    return F.is_valid_utf8(text) & alone & member
+
+
 def decode_json(df: DataFrame, text: str, schema: RecordSchema, prefix: str = "") -> DataFrame:
     """Decode one Avro JSON record in column ``text``.
 
-    Adds ``{prefix}ok`` and one typed column per field.  Text that is not a
-    JSON object, a missing field, a wrong JSON type, an int out of range or a
+    Adds ``{prefix}ok`` and one typed column per field.  Text that is not
+    exactly one JSON object, a missing field, a wrong JSON type, an int out of range or a
     bare value for a union field gives ok = false and null fields.
     """
     parsed = f"{prefix}_json"
@@ -57,7 +69,7 @@ def decode_json(df: DataFrame, text: str, schema: RecordSchema, prefix: str = ""
             value = F.when(~is_null, branch_value)
         checks.append(check)
         values[fld.name] = value
-    ok = F.col(text).isNotNull() & v.isNotNull()
+    ok = F.col(text).isNotNull() & v.isNotNull() & _one_value(text)
     for c in checks:
         ok = ok & F.coalesce(c, F.lit(False))
     df = df.withColumn(f"{prefix}ok", ok)

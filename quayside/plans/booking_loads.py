@@ -125,13 +125,15 @@ def idempotent_append_job(
 
     Within one run a repeated key keeps the row with the greatest
     ``book_date`` (nulls lowest), then the greatest amount.  Keys compare
-    exactly, null included, through a null-safe anti join.
+    exactly, null included, through a null-safe anti join.  A run without new
+    keys writes no file.
     """
     name = create_table(spark, warehouse, table, BOOKING_COLUMNS)
     fresh = latest_per_key(source_df, "book_ref", newest_first("book_date", "total_amount"))
     existing = spark.table(name).select(F.col("book_ref").alias("_stored_ref"))
     new = fresh.join(existing, fresh["book_ref"].eqNullSafe(existing["_stored_ref"]), "left_anti")
-    append(new.select(*[c for c, _ in BOOKING_COLUMNS]), name)
+    if not new.isEmpty():
+        append(new.select(*[c for c, _ in BOOKING_COLUMNS]), name)
     return name
 
 
@@ -165,15 +167,14 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return days.select("book_day", "book_month", "rows", month_rows.cast("long").alias("month_rows"))
 
 
-def compact_small_files_job(
-    spark: SparkSession, table: str, partition: str, target_bytes: int = SMALL_FILE_BYTES, max_partitions: int = 100_000
-) -> list:
-    """Rewrite partitions holding two or more small files into files near ``target_bytes``.
+def compact_small_files_job(spark: SparkSession, table: str, partition: str, target_bytes: int = SMALL_FILE_BYTES) -> int:
+    """Rewrite partitions holding two or more small files into files somewhat above ``target_bytes``.
 
     File sizes come from the scan's ``_metadata``; only the chosen partitions
-    are read (partition pruning) and replaced (dynamic overwrite).  A chosen
-    partition of B bytes becomes max(1, floor(B / target)) files, so at most
-    one of them is under the target.  Returns the rewritten partition values.
+    are read (the join prunes the others at run time) and replaced (dynamic
+    overwrite).  A chosen partition of B bytes becomes about B / (1.5 * target)
+    files, one at least, so uneven rows or a better compression leave them at
+    the target or above.  Returns the number of rewritten partitions.
     """
     files = (
         spark.table(table)
@@ -185,28 +186,19 @@ def compact_small_files_job(
         F.count(F.when(F.col("size") < target_bytes, 1)).alias("small"),
         F.sum("size").alias("bytes"),
     )
-    chosen_df = per_partition.where(F.col("small") >= 2).select(
+    chosen = per_partition.where(F.col("small") >= 2).select(
         F.col(partition).alias("_part"),
-        F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_files"),
+        F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(1.5 * target_bytes))).cast("int").alias("_files"),
     )
-    chosen = chosen_df.limit(max_partitions + 1).collect()
-    if len(chosen) > max_partitions:
-        raise ValueError("too many partitions to compact in one run; raise max_partitions or run per range")
-    if not chosen:
-        return []
-    values = [r["_part"] for r in chosen]
-    known = [v for v in values if v is not None]
-    keep = F.col(partition).isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        keep = keep | F.col(partition).isNull()
-    # The chosen list was just counted, so broadcasting it is bounded by max_partitions rows.
-    rows = spark.table(table).where(keep)
-    sized = rows.join(F.broadcast(chosen_df), rows[partition].eqNullSafe(chosen_df["_part"]))
+    count, total = chosen.agg(F.count("*"), F.sum("_files")).first()
+    if not count:
+        return 0
+    rows = spark.table(table)
+    sized = rows.join(chosen, rows[partition].eqNullSafe(chosen["_part"]))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_files"))
-    total = sum(r["_files"] for r in chosen)
-    rewritten = sized.repartition(total, F.col(partition), salt).select(*rows.columns)
+    rewritten = sized.repartition(int(total), F.col(partition), salt).select(*rows.columns)
     overwrite_partitions(spark, rewritten, table)
-    return values
+    return count
 
 
 # ---------------------------------------------------------------------------

@@ -59,7 +59,7 @@ LATE_BOUND = "20 seconds"
 LATE_BOUND_MS = 20_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # Accuracy of approximate quantiles: rank error at most rows / accuracy.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def messages_path(source_dir: str) -> str:

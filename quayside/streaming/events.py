@@ -22,16 +22,22 @@ DELAY = f"{DELAY_MS // 1000} seconds"
 PRINTED_SCHEMA = "seq bigint, line string"
 
 
-def read_event_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def read_event_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream event files from a folder under the declared event schema."""
     reader = spark.readStream.schema(EVENT_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.load(folder)
 
 
+def stored_feed(source_dir: str) -> str:
+    """The event table as a stream source, whether it is stored as one file or as a folder of files.
+
+    A stream source must be a folder or a pattern; the pattern matches just this table.
+    """
+    return f"{source_dir}/event_feed.parque[t]"
+
+
 def with_watermark(events: DataFrame, delay: str = DELAY) -> DataFrame:
     """Event time from ``ts_ms`` (epoch milliseconds, UTC), with a bounded-out-of-orderness watermark."""
     return events.withColumn("event_time", millis_to_time("ts_ms")).withWatermark("event_time", delay)
@@ -53,7 +59,7 @@ def _file_sink(df: DataFrame, run: str, name: str):
 def event_bounded_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored event feed run as a stream that stops once drained, read back from its sink."""
     run = job_dir(spark, "event_bounded_stream")
-    stream = read_event_stream(spark, source_dir, glob="event_feed.parquet")
+    stream = read_event_stream(spark, stored_feed(source_dir))
     run_until_drained(_file_sink(stream, run, unique_name("event_feed")))
     return spark.read.schema(EVENT_SCHEMA).parquet(f"{run}/sink")
 
@@ -61,7 +67,7 @@ def event_bounded_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_watermark_print(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every event printed in its text form, after assigning event time and a 3-second watermark."""
     run = job_dir(spark, "event_watermark_print")
-    stream = printed(with_watermark(read_event_stream(spark, source_dir, glob="event_feed.parquet")))
+    stream = printed(with_watermark(read_event_stream(spark, stored_feed(source_dir))))
     run_until_drained(_file_sink(stream, run, unique_name("event_print")))
     return spark.read.schema(PRINTED_SCHEMA).parquet(f"{run}/sink")
 

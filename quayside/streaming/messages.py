@@ -157,7 +157,7 @@ def metric_stream_print(spark: SparkSession, source_dir: str, max_files: int = 8
     run = job_dir(spark, "metric_stream_print")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_stream_print"))
     land_messages(spark, source_dir, f"{run}/landing")
-    run_ingest(spark, f"{run}/landing", run, tables, unique_name("metric_ingest"), max_files)
+    run_ingest(spark, f"{run}/landing", run, tables, "metric_ingest", max_files)
     return ingested_records(spark, tables)
 
 
@@ -198,7 +198,7 @@ def message_landing_read(spark: SparkSession, source_dir: str, parallelism: int
 def metric_raw_landing_ingest(spark: SparkSession, source_dir: str, portions: int = 2) -> DataFrame:
     """Raw messages copied, before decoding, into a file table partitioned by UTC publish day, across a restart."""
     run = job_dir(spark, "metric_raw_landing_ingest")
-    name = unique_name("raw_landing")
+    name = "raw_landing"
     for _ in _portions(spark, source_dir, f"{run}/landing", portions, 4):
         stream = read_message_stream(spark, f"{run}/landing").withColumn("publish_day", utc_date("publish_time"))
         writer = (
@@ -286,17 +286,33 @@ def compact_flights(spark: SparkSession, tables: FlightTables) -> list[int]:
     return pending
 
 
+def flight_upsert_writer(spark: SparkSession, landing: str, checkpoint: str, tables: FlightTables, name: str, max_files: int | None = None):
+    """The per-flight upsert of a message folder, ready to start with any trigger.
+
+    Started again with the same name, checkpoint and tables, it goes on after
+    the last finished batch, so a stop loses and repeats nothing.
+    """
+    stream = with_event_time(decode_messages(decode_stream(spark, landing, max_files))).withWatermark("event_time", LATE_BOUND)
+    return stream.writeStream.foreachBatch(flight_batch(tables)).option("checkpointLocation", checkpoint).queryName(name)
+
+
 def run_flight_upsert(spark: SparkSession, source_dir: str, job: str, max_files: int = 8) -> FlightTables:
     run = job_dir(spark, job)
     tables = create_flight_tables(spark, run_warehouse(spark, job))
     land_messages(spark, source_dir, f"{run}/landing")
-    stream = with_event_time(decode_messages(decode_stream(spark, f"{run}/landing", max_files)))
-    stream = stream.withWatermark("event_time", LATE_BOUND)
-    writer = stream.writeStream.foreachBatch(flight_batch(tables)).option("checkpointLocation", f"{run}/checkpoint")
-    run_until_drained(writer.queryName(unique_name("flight_upsert")))
+    run_until_drained(flight_upsert_writer(spark, f"{run}/landing", f"{run}/checkpoint", tables, "flight_upsert", max_files))
     return tables
 
 
+def metric_upsert_restart(spark: SparkSession, source_dir: str, portions: int = 2) -> DataFrame:
+    """The per-flight upsert stopped after the first landed portion and resumed from its checkpoint."""
+    run = job_dir(spark, "metric_upsert_restart")
+    tables = create_flight_tables(spark, run_warehouse(spark, "metric_upsert_restart"))
+    for _ in _portions(spark, source_dir, f"{run}/landing", portions, 4):
+        run_until_drained(flight_upsert_writer(spark, f"{run}/landing", f"{run}/checkpoint", tables, "flight_upsert_restart"))
+    return flight_view(spark, tables).select("flight_id", "request_id", "status", "created_at", "event_time")
+
+
 def metric_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest record per flight from the decoded message stream, served by a merge-on-read view."""
     tables = run_flight_upsert(spark, source_dir, "metric_stream_upsert")

@@ -15,9 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Longest a bounded stream may run before it is treated as stuck, in seconds.
-RUN_TIMEOUT_S = 3600
-
 
 def portion_of(df: DataFrame, position: Column, portions: int) -> Column:
     """Portion number (0 to portions-1) by equal ranges of a numeric arrival position."""
@@ -44,13 +41,10 @@ def land_in_portions(df: DataFrame, landing: str, position: Column, portions: in
         yield k
 
 
-def run_until_drained(writer: DataStreamWriter, timeout_s: int = RUN_TIMEOUT_S) -> StreamingQuery:
-    """Start a writer set to ``availableNow`` and wait until it has processed what landed."""
+def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a writer set to ``availableNow`` and wait, however long it takes, until it has processed what landed."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not drain within {timeout_s} s")
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name} failed: {error}")

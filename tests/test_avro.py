@@ -155,3 +155,16 @@ def test_real_payloads_against_plain_python(spark, data_root):
             if want is not None:
                 assert row.status == want["status"]
                 assert (row.created_at is None) == (want["created_at"] is None)
+
+
+def test_json_followed_by_anything_does_not_decode(spark):
+    """Invented payloads, all but the first two deliberately broken after or inside their record."""
+    from quayside.functions.avro import AvroField, RecordSchema
+    from quayside.functions.avro_json import decode_json
+
+    schema = RecordSchema("Point", (AvroField("x", "int"),))
+    good = b'{"x": 1}'
+    payloads = [good, b" " + good + b"\n", good + b" x", good + b"]", good + b"}", good + b", " + good, good + good, good + b"\xff", b'{"x": 1, "y": "\xff"}']
+    rows = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "i int, raw binary").selectExpr("i", "cast(raw as string) as text")
+    ok = {r.i: r.ok for r in decode_json(rows, "text", schema).collect()}
+    assert [ok[i] for i in range(len(payloads))] == [True, True] + [False] * 7

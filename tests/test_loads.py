@@ -47,11 +47,31 @@ def test_compaction_rewrites_only_small_file_partitions(spark, data_root):
     per_part = {}
     for p in files_after:
         per_part.setdefault(os.path.basename(os.path.dirname(p)), []).append(p)
-    for value in rewritten:
-        folder = f"book_day={value if value is not None else '__HIVE_DEFAULT_PARTITION__'}"
-        assert len(per_part[folder]) == 1
-    kept = [p for p in files_before if not any(f"book_day={v}/" in p for v in rewritten)]
-    assert kept and all(files_after.get(p) == files_before[p] for p in kept)
+    kept = [p for p in files_before if files_after.get(p) == files_before[p]]
+    part = lambda path: os.path.basename(os.path.dirname(path))
+    changed = set(per_part) - {part(p) for p in kept}
+    assert kept and len(changed) == rewritten and all(len(per_part[folder]) == 1 for folder in changed)
+
+
+def test_compaction_leaves_at_most_one_small_file(spark, data_root):
+    wh = run_warehouse(spark, "compaction_sizes")
+    name = loads.create_table(spark, wh, "bookings_by_month", loads.MONTH_COLUMNS, ["book_month"])
+    rows = read_bookings(spark, loads.bookings_path(f"{data_root}/sf0.01")).withColumn("book_month", F.lit("2024-01"))
+    loads.append(rows.repartition(40), name)
+    assert loads.compact_small_files_job(spark, name, "book_month", target_bytes=9000) == 1
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{wh.location}/bookings_by_month/*/*.parquet")]
+    assert len(sizes) > 2 and sum(size < 9000 for size in sizes) <= 1
+    assert spark.table(name).count() == rows.count()
+
+
+def test_idempotent_rerun_writes_no_file(spark, data_root):
+    wh = run_warehouse(spark, "idempotent_files")
+    rows = read_bookings(spark, loads.bookings_path(f"{data_root}/sf0.001"))
+    files = []
+    for _ in range(2):
+        name = loads.idempotent_append_job(spark, rows, wh)
+        files.append(sorted(spark.table(name).inputFiles()))
+    assert files[0] and files[0] == files[1]
 
 
 def test_idempotent_append_rerun_and_empty_input(spark, data_root):

@@ -105,3 +105,17 @@ def test_continuing_ingest_resumes_after_stop(spark, data_root):
     query.processAllAvailable()
     query.stop()
     assert spark.table(tables.records).count() == 2 * first
+
+
+def test_event_feed_stored_as_a_folder(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/event_feed.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/event_feed.parquet")
+    assert sorted(ev.event_bounded_stream(spark, str(tmp_path)).collect()) == sorted(feed.collect())
+
+
+def test_flight_upsert_resumes_after_a_stop(spark, data_root):
+    from quayside.streaming import messages
+
+    source = f"{data_root}/sf0.001"
+    resumed, straight = messages.metric_upsert_restart(spark, source), messages.metric_stream_upsert(spark, source)
+    assert sorted(resumed.collect(), key=str) == sorted(straight.collect(), key=str)
