@@ -151,23 +151,26 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(prefix, f"doc_id {kind}, own long, n long, gid long, prefix array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose whole sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the number of ``common`` shingles, and whether the whole sets are ``similar`` enough."""
 
-    def similar(batches):
+    def compare(batches):
         for batch in batches:
-            keep = []
+            keep, shared = [], []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int((y[at] == x).sum())
+                shared.append(common)
                 keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(keep, pa.bool_())], ["a", "b", "common", "similar"]
+            )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y").mapInArrow(similar, f"a {kind}, b {kind}")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}, common long, similar boolean")
 
 
 def _fitting(a: str, b: str):
@@ -178,6 +181,29 @@ def _fitting(a: str, b: str):
     )
 
 
+def _centres(compared: DataFrame) -> DataFrame:
+    """For every compared document the partner that most documents were compared with, and the shingles they share."""
+    both = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common").union(compared.select("b", "a", "common"))
+    weight = both.groupBy("centre").agg(F.count("*").alias("weight"))
+    best = F.max(F.struct("weight", "centre", "common")).alias("best")
+    return both.join(weight, "centre").groupBy("doc_id").agg(best).select("doc_id", "best.centre", "best.common")
+
+
+def _fitting_by_centre():
+    """Whether x and y can be similar enough, given what each shares with the same third set (if there is one).
+
+    What y has of the third set beyond the number that x has of it is missing
+    in x, and so are the shingles that only y has; the same holds the other way
+    round.  In a family of near copies that rules out most pairs.
+    """
+    only_x = F.col("x.own") + F.greatest(F.lit(0), F.col("x.common") - F.col("y.common"))
+    only_y = F.col("y.own") + F.greatest(F.lit(0), F.col("y.common") - F.col("x.common"))
+    possible = (100 * (F.col("x.n") - only_x) >= PERCENT * (F.col("y.n") + only_x)) & (
+        100 * (F.col("y.n") - only_y) >= PERCENT * (F.col("x.n") + only_y)
+    )
+    return F.coalesce((F.col("x.centre") != F.col("y.centre")) | possible, F.lit(True))
+
+
 def _links(sets: DataFrame) -> DataFrame:
     """Links that connect all similar sets; not every pair of a component is among them."""
     sets = stored(_with_own(sets), "open-sets")
@@ -185,7 +211,7 @@ def _links(sets: DataFrame) -> DataFrame:
     groups = members.groupBy("gid", "n").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"), F.min("own").alias("own"))
     tokens = stored(
         members.select("doc_id", "prefix").join(groups.withColumnRenamed("rep", "doc_id"), "doc_id")
-        .select("gid", "n", "own", "doc_id", F.explode("prefix").alias("token")),
+        .select("gid", "n", "own", "doc_id", (F.col("last") == F.col("doc_id")).alias("alone"), F.explode("prefix").alias("token")),
         "prefix-shingles",
     )
     ends = tokens.groupBy("token").agg(
@@ -195,7 +221,8 @@ def _links(sets: DataFrame) -> DataFrame:
     pairs = near.select(F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b"))
     inside = members.join(groups.where("rep <> last"), ["gid", "n"]).where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     tried = stored(pairs.union(inside).distinct(), "first-candidates")
-    links = stored(_verified(tried, sets), "first-links")
+    compared = stored(_compared(tried, sets), "first-comparisons")
+    links = compared.where("similar").select("a", "b")
 
     known = connected_components(links)
     placed = members.select("doc_id", "gid", "n").join(known, F.col("doc_id") == F.col("node"), "left").select(
@@ -203,20 +230,22 @@ def _links(sets: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     spread = placed.groupBy("gid").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed = tokens.select("token", "gid", "n", "own").join(spread, "gid")
+    # Groups of several documents have no centre, so that the bound holds for each of their members.
+    heads = tokens.select("gid", "doc_id", "alone").where("alone").distinct().join(_centres(compared), "doc_id").select("gid", "centre", "common")
+    mixed = tokens.select("token", "gid", "n", "own").join(spread.join(heads, "gid", "left"), "gid")
     open_tokens = mixed.groupBy("token").agg(F.min("lo").alias("least"), F.max("hi").alias("most")).where("least <> most")
     mixed = stored(mixed.join(open_tokens.select("token"), "token"), "open-shingles")
     x, y = mixed.alias("x"), mixed.alias("y")
     rest = x.join(
         y,
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid")) & _fitting("x.", "y.")
+        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid")) & _fitting("x.", "y.") & _fitting_by_centre()
         & ((F.col("x.lo") != F.col("y.lo")) | (F.col("x.hi") != F.col("y.hi")) | (F.col("x.lo") != F.col("x.hi"))),
     ).select(F.col("x.gid").alias("g"), F.col("y.gid").alias("h")).distinct()
     p, q = placed.alias("p"), placed.alias("q")
     rest = rest.join(p, F.col("g") == F.col("p.gid")).join(q, (F.col("h") == F.col("q.gid")) & (F.col("p.component") != F.col("q.component")))
     rest = rest.select(F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")).distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "last-candidates")
-    return links.union(_verified(rest, sets))
+    return links.union(_compared(rest, sets).where("similar").select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
