@@ -6,21 +6,24 @@ only its first document takes part in what follows:
 
 1.  A document can only link if most of its shingles occur elsewhere.  A sample
     of each set shows which documents those are.
-2.  Shingles that only one of them has are counted exactly.  They bound the
-    similarity of a document with any other, and rule most documents out.
-3.  The shingles of the rest are ordered from rare to frequent.  Sets that are similar
+2.  The shingles of the rest are ordered from rare to frequent.  Sets that are similar
     enough share one of the first quarter (the prefix).  Documents with the
     same prefix and size form a group, and groups that share a prefix shingle
     and have fitting sizes are candidates.
-4.  Candidates are verified on the whole sets.  First each group is compared
+3.  Bitmaps of the sets, in which every shingle flips one bit, bound how many
+    shingles a pair can share, and rule most candidates out before their sets meet.
+4.  The others are verified on the whole sets.  First each group is compared
     with two groups of each of its shingles only, one of them that with the
-    fewest shingles of its own, which is most like the others.  That joins a
+    most frequent shingles, which is most like the others.  That joins a
     large family of near copies by few pairs.  Then all pairs that are still in
     different components are compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +40,9 @@ PERCENT = 75
 SAMPLE = 64
 MISS = 1e-12
 FREQUENCY_BINS = 1 << 18
+#: 64-bit words of a set's bitmap.
+BITMAP = 8
+BITS = [f"bits{k}" for k in range(BITMAP)]
 
 
 def _least_shared(n_sampled: int) -> int:
@@ -94,24 +100,6 @@ def _pack_sets(batches):
         yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _flatten(batches):
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            rows = batch.slice(at, 256)
-            sets = [np.frombuffer(s, np.int64) for s in rows.column(1).to_pylist()]
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(owner)), pa.array(np.concatenate(sets))], ["doc_id", "token"])
-
-
-def _with_own(sets: DataFrame) -> DataFrame:
-    """The sets that can link at all, with ``n`` and ``own``, the number of shingles that no other set has."""
-    kind = sets.schema["doc_id"].dataType.simpleString()
-    single = sets.mapInArrow(_flatten, f"doc_id {kind}, token long").groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-    own = single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    sized = sets.withColumn("n", F.length("shingles") / 8).join(own, "doc_id", "left").fillna(0, ["own"])
-    return sized.where(100 * (F.col("n") - F.col("own")) >= PERCENT * F.col("n")).select("doc_id", "shingles", "own")
-
-
 def _count_bins(batches):
     counts = np.zeros(FREQUENCY_BINS, np.int64)
     for batch in batches:
@@ -122,10 +110,11 @@ def _count_bins(batches):
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``doc_id``, set size, own shingles, group and prefix of every set, rare shingles first.
+    """``doc_id``, set size, group, prefix (rare shingles first), bitmap and ``typical`` of every set.
 
     Frequencies are counted in a fixed number of bins.  Any order that all
     sets share finds every pair; the bins only keep frequent shingles last.
+    ``typical`` is greater the more frequent the shingles of a set are.
     """
     counted = sets.select("shingles").mapInArrow(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(FREQUENCY_BINS, np.int64)
@@ -134,118 +123,112 @@ def _prefixes(sets: DataFrame) -> DataFrame:
 
     def prefix(batches):
         for batch in batches:
-            sizes, groups, prefixes = [], [], []
+            sizes, groups, prefixes, typical, bitmaps = [], [], [], [], []
             for packed in batch.column(1).to_pylist():
                 s = np.frombuffer(packed, np.uint64)
+                frequency = shared.value[s % np.uint64(FREQUENCY_BINS)]
                 length = len(s) - -(-PERCENT * len(s) // 100) + 1
-                chosen = s[np.lexsort((s, shared.value[s % np.uint64(FREQUENCY_BINS)]))[:length]]
+                chosen = s[np.lexsort((s, frequency))[:length]]
                 sizes.append(len(s))
                 groups.append(mix(chosen * np.uint64(2) + np.uint64(1)).sum(dtype=np.uint64) ^ mix(np.array([len(s)], np.uint64))[0])
                 prefixes.append(chosen.view(np.int64))
+                typical.append(int(1000 * np.log(frequency).mean()))
+                flips = np.bincount((s >> np.uint64(20)) % np.uint64(64 * BITMAP), minlength=64 * BITMAP)
+                bitmaps.append(np.packbits(flips.astype(np.uint8) & 1).view(np.int64))
+            bitmaps = np.array(bitmaps, np.int64).reshape(-1, BITMAP)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), signed(np.array(groups, np.uint64)), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "own", "n", "gid", "prefix"],
+                [batch.column(0), pa.array(sizes, pa.int64()), signed(np.array(groups, np.uint64)), pa.array(typical, pa.int64()),
+                 pa.array(prefixes, pa.list_(pa.int64())), *(pa.array(bitmaps[:, k]) for k in range(BITMAP))],
+                ["doc_id", "n", "gid", "typical", "prefix", *BITS],
             )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return sets.mapInArrow(prefix, f"doc_id {kind}, own long, n long, gid long, prefix array<long>")
+    bits = "".join(f", {name} long" for name in BITS)
+    return sets.mapInArrow(prefix, f"doc_id {kind}, n long, gid long, typical long, prefix array<long>{bits}")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the number of ``common`` shingles, and whether the whole sets are ``similar`` enough."""
+def _similar_sizes(a: str, b: str):
+    return 100 * F.least(f"{a}n", f"{b}n") >= PERCENT * F.greatest(f"{a}n", f"{b}n")
+
+
+def _similar_bitmaps(a: str, b: str):
+    """Whether two sets can be similar enough: at least as many shingles differ as bits do.  Unknown bitmaps can."""
+    differ = reduce(add, (F.bit_count(F.col(f"{a}{k}").bitwiseXOR(F.col(f"{b}{k}"))) for k in BITS))
+    both = F.col(f"{a}n") + F.col(f"{b}n")
+    return F.coalesce(100 * (both - differ) >= PERCENT * (both + differ), F.lit(True))
+
+
+def _similar_from(a: str, b: str):
+    """Whether two sets can be similar enough if the shingle at place ``at`` is the first that they share.
+
+    A pair that is similar enough passes at its first common shingle.
+    """
+    common = F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at"))
+    return 100 * common >= PERCENT * (F.col(f"{a}n") + F.col(f"{b}n") - common)
+
+
+def _similar_pairs(pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sets are similar enough, by their bitmaps first and then by the whole sets."""
 
     def compare(batches):
         for batch in batches:
-            keep, shared = [], []
+            keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int((y[at] == x).sum())
-                shared.append(common)
                 keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(keep, pa.bool_())], ["a", "b", "common", "similar"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = sets.schema["doc_id"].dataType.simpleString()
+    p, q = members.select("doc_id", "n", *BITS).alias("p"), members.select("doc_id", "n", *BITS).alias("q")
+    possible = pairs.join(p, F.col("a") == F.col("p.doc_id")).join(q, (F.col("b") == F.col("q.doc_id")) & _similar_bitmaps("p.", "q."))
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}, common long, similar boolean")
-
-
-def _fitting(a: str, b: str):
-    """Whether two sets can be similar enough, by their sizes and the shingles that only they have."""
-    common = F.least(F.col(f"{a}n") - F.col(f"{a}own"), F.col(f"{b}n") - F.col(f"{b}own"))
-    return (100 * common >= PERCENT * (common + F.col(f"{a}own") + F.col(f"{b}own"))) & (
-        100 * F.least(f"{a}n", f"{b}n") >= PERCENT * F.greatest(f"{a}n", f"{b}n")
-    )
-
-
-def _centres(compared: DataFrame) -> DataFrame:
-    """For every compared document the partner that most documents were compared with, and the shingles they share."""
-    both = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common").union(compared.select("b", "a", "common"))
-    weight = both.groupBy("centre").agg(F.count("*").alias("weight"))
-    best = F.max(F.struct("weight", "centre", "common")).alias("best")
-    return both.join(weight, "centre").groupBy("doc_id").agg(best).select("doc_id", "best.centre", "best.common")
-
-
-def _fitting_by_centre():
-    """Whether x and y can be similar enough, given what each shares with the same third set (if there is one).
-
-    What y has of the third set beyond the number that x has of it is missing
-    in x, and so are the shingles that only y has; the same holds the other way
-    round.  In a family of near copies that rules out most pairs.
-    """
-    only_x = F.col("x.own") + F.greatest(F.lit(0), F.col("x.common") - F.col("y.common"))
-    only_y = F.col("y.own") + F.greatest(F.lit(0), F.col("y.common") - F.col("x.common"))
-    possible = (100 * (F.col("x.n") - only_x) >= PERCENT * (F.col("y.n") + only_x)) & (
-        100 * (F.col("y.n") - only_y) >= PERCENT * (F.col("x.n") + only_y)
-    )
-    return F.coalesce((F.col("x.centre") != F.col("y.centre")) | possible, F.lit(True))
+    return possible.select("a", "b").join(b, "b").join(a, "a").select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links that connect all similar sets; not every pair of a component is among them."""
-    sets = stored(_with_own(sets), "open-sets")
     members = stored(_prefixes(sets), "prefixes")
-    groups = members.groupBy("gid", "n").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"), F.min("own").alias("own"))
+    groups = members.groupBy("gid", "n").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last"))
     tokens = stored(
-        members.select("doc_id", "prefix").join(groups.withColumnRenamed("rep", "doc_id"), "doc_id")
-        .select("gid", "n", "own", "doc_id", (F.col("last") == F.col("doc_id")).alias("alone"), F.explode("prefix").alias("token")),
+        members.select("doc_id", "typical", "prefix").join(groups.withColumnRenamed("rep", "doc_id"), "doc_id")
+        .select("gid", "n", "typical", "doc_id", F.posexplode("prefix").alias("at", "token")),
         "prefix-shingles",
     )
     ends = tokens.groupBy("token").agg(
-        F.min(F.struct("own", "gid", "n", "doc_id")).alias("lo"), F.min(F.struct("gid", "own", "n", "doc_id")).alias("hi"), F.count("*").alias("groups")
-    ).where("groups > 1").select("token", F.explode(F.array("lo", F.struct("hi.own", "hi.gid", "hi.n", "hi.doc_id"))).alias("end"))
-    near = tokens.join(ends, "token").where((F.col("end.doc_id") != F.col("doc_id")) & _fitting("", "end."))
+        F.max(F.struct("typical", "gid", "n", "doc_id")).alias("hi"), F.min(F.struct("gid", "typical", "n", "doc_id")).alias("lo"), F.count("*").alias("groups")
+    ).where("groups > 1").select("token", F.explode(F.array("hi", F.struct("lo.typical", "lo.gid", "lo.n", "lo.doc_id"))).alias("end"))
+    near = tokens.join(ends, "token").where((F.col("end.doc_id") != F.col("doc_id")) & _similar_sizes("", "end."))
     pairs = near.select(F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b"))
     inside = members.join(groups.where("rep <> last"), ["gid", "n"]).where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     tried = stored(pairs.union(inside).distinct(), "first-candidates")
-    compared = stored(_compared(tried, sets), "first-comparisons")
-    links = compared.where("similar").select("a", "b")
+    links = stored(_similar_pairs(tried, members, sets), "first-links")
 
     known = connected_components(links)
-    placed = members.select("doc_id", "gid", "n").join(known, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "gid", "n", F.coalesce("component", "doc_id").alias("component")
+    placed = members.select("doc_id", "gid").join(known, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "gid", F.coalesce("component", "doc_id").alias("component")
     )
     placed = stored(placed, "placed")
     spread = placed.groupBy("gid").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    # Groups of several documents have no centre, so that the bound holds for each of their members.
-    heads = tokens.select("gid", "doc_id", "alone").where("alone").distinct().join(_centres(compared), "doc_id").select("gid", "centre", "common")
-    mixed = tokens.select("token", "gid", "n", "own").join(spread.join(heads, "gid", "left"), "gid")
+    # Groups of several documents have no bitmap, so that the bound holds for each of their members.
+    alone = members.join(groups.where("rep = last").select(F.col("rep").alias("doc_id")), "doc_id").select("gid", *BITS)
+    mixed = tokens.select("token", "at", "gid", "n").join(spread, "gid")
     open_tokens = mixed.groupBy("token").agg(F.min("lo").alias("least"), F.max("hi").alias("most")).where("least <> most")
-    mixed = stored(mixed.join(open_tokens.select("token"), "token"), "open-shingles")
+    mixed = stored(mixed.join(open_tokens.select("token"), "token").join(alone, "gid", "left"), "open-shingles")
     x, y = mixed.alias("x"), mixed.alias("y")
     rest = x.join(
         y,
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid")) & _fitting("x.", "y.") & _fitting_by_centre()
-        & ((F.col("x.lo") != F.col("y.lo")) | (F.col("x.hi") != F.col("y.hi")) | (F.col("x.lo") != F.col("x.hi"))),
+        (F.col("x.token") == F.col("y.token")) & (F.col("x.gid") <= F.col("y.gid"))
+        & ((F.col("x.lo") != F.col("y.lo")) | (F.col("x.hi") != F.col("y.hi")) | (F.col("x.lo") != F.col("x.hi")))
+        & _similar_from("x.", "y.") & _similar_bitmaps("x.", "y."),
     ).select(F.col("x.gid").alias("g"), F.col("y.gid").alias("h")).distinct()
     p, q = placed.alias("p"), placed.alias("q")
     rest = rest.join(p, F.col("g") == F.col("p.gid")).join(q, (F.col("h") == F.col("q.gid")) & (F.col("p.component") != F.col("q.component")))
     rest = rest.select(F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")).distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "last-candidates")
-    return links.union(_compared(rest, sets).where("similar").select("a", "b"))
+    return links.union(_similar_pairs(rest, members, sets))
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
