@@ -56,75 +56,48 @@ class Segments:
         self.row = np.searchsorted(offsets, self.first, "right") - 1
 
 
-def _anchors(batches):
+def _segments(batches):
+    """All segments, with their anchor's key and the hash of all their bytes."""
     for block in text_blocks(batches):
         s = Segments(block)
-        yield pa.RecordBatch.from_arrays([block.rows.column(0).take(pa.array(s.row)), signed(s.key)], ["doc_id", "key"])
-
-
-def _shared_segments(batches):
-    """Segments whose anchor is in the row's list of shared ones, with their bytes."""
-    for block in text_blocks(batches):
-        s = Segments(block)
-        shared = block.rows.column(2)
-        owner = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy()))
-        known = np.unique(mix_row(shared.flatten().to_numpy().view(np.uint64), owner))
-        own = np.flatnonzero(np.isin(mix_row(s.key, s.row), known))
-        lo, hi = s.first[own], s.first[own] + s.count[own] + LENGTH - 1
-        raw = block.data.tobytes()
         yield pa.RecordBatch.from_arrays(
             [
-                block.rows.column(0).take(pa.array(s.row[own])), pa.array(lo - block.offsets[s.row[own]]), pa.array(s.count[own]),
-                signed(s.key[own]), signed(hash_ranges(s.sums, lo, hi)),
-                pa.array([raw[a:b] for a, b in zip(lo.tolist(), hi.tolist())], pa.binary()),
+                block.rows.column(0).take(pa.array(s.row)), pa.array((s.first - block.offsets[s.row]).astype(np.int64)),
+                pa.array(s.count.astype(np.int64)), signed(s.key), signed(hash_ranges(s.sums, s.first, s.first + s.count + LENGTH - 1)),
             ],
-            ["doc_id", "start", "n", "key", "whole", "content"],
+            ["doc_id", "start", "n", "key", "whole"],
         )
 
 
-def mix_row(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Keys made distinct by row."""
-    return keys + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
-
 def _windows(batches):
-    """Every window of the segments, by its hash."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 4096):
-            rows = batch.slice(at, 4096)
-            content = rows.column(3).to_pylist()
-            data = np.frombuffer(b"".join(content), np.uint8)
-            begin = np.concatenate([[0], np.cumsum([len(c) for c in content])[:-1]])
-            n = rows.column(2).to_numpy()
-            owner = np.repeat(np.arange(len(n)), n)
-            inside = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-            where = begin[owner] + inside
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(owner)), pa.array(rows.column(1).to_numpy()[owner] + inside),
-                 signed(hash_ranges(rolling_sums(data), where, where + LENGTH))],
-                ["doc_id", "start", "window"],
-            )
+    """Every window of the segments in the row's list, by its hash."""
+    for block in text_blocks(batches):
+        edges = block.rows.column(2)
+        row = np.repeat(np.arange(len(edges)), np.diff(edges.offsets.to_numpy()))
+        starts, counts = (column.to_numpy() for column in edges.flatten().flatten())
+        owner = np.repeat(np.arange(len(row)), counts)
+        inside = starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        where = block.offsets[row[owner]] + inside
+        yield pa.RecordBatch.from_arrays(
+            [block.rows.column(0).take(pa.array(row[owner])), pa.array(inside), signed(hash_ranges(rolling_sums(block.data), where, where + LENGTH))],
+            ["doc_id", "start", "window"],
+        )
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of byte ranges that repeat earlier text; ranges may overlap."""
     kind = rows.schema["doc_id"].dataType.simpleString()
-    anchors = rows.mapInArrow(_anchors, f"doc_id {kind}, key long")
-    shared = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keys = anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    segments = stored(
-        rows.join(keys, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-            _shared_segments, f"doc_id {kind}, start long, n long, key long, whole long, content binary"
-        ),
-        "shared-segments",
-    )
+    segments = rows.select("doc_id", "text").mapInArrow(_segments, f"doc_id {kind}, start long, n long, key long, whole long")
+    shared = segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    segments = stored(segments.join(shared, "key"), "shared-segments")
     first = segments.groupBy("whole").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    placed = stored(segments.drop("content").join(first, "whole").withColumn("is_first", F.col("first") == F.struct("doc_id", "start")).drop("first"), "placed-segments")
+    placed = stored(segments.join(first, "whole").withColumn("is_first", F.col("first") == F.struct("doc_id", "start")).drop("first"), "placed-segments")
     copies = placed.where("not is_first").select("doc_id", "start", (F.col("n") + LENGTH - 1).alias("size"))
 
     heads = placed.where("is_first")
-    edges = heads.join(heads.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "key").select("doc_id", "start")
-    windows = segments.join(edges, ["doc_id", "start"]).select("doc_id", "start", "n", "content").mapInArrow(
+    edges = heads.join(heads.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "key")
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("edges"))
+    windows = rows.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(
         _windows, f"doc_id {kind}, start long, window long"
     )
     windows = stored(windows, "edge-windows")
