@@ -9,13 +9,18 @@ so the corpus becomes a short list of segments: the windows of one anchor.
 1.  Anchors that occur once can't lie in a repeated window; their segments drop out.
 2.  Segments that are equal as a whole are repeats, but for the first of them.
 3.  Of the first ones, those whose anchor has several different segments (the
-    edges of copied passages) are compared window by window.
+    edges of copied passages) are cut into parts of a few windows, at fixed
+    distances from the anchor.  Parts are compared like segments, by the bytes
+    that all their windows have; what is still open is compared window by window.
 
 All comparisons are shuffles and joins that Spark sorts and spills on disk.
+Keys to join with are written first, so that Spark can split frequent ones.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,17 +31,19 @@ from quayside.llm.tables import stored, texts_of
 
 LENGTH = 100
 GRAM = 40
+#: Windows per part of an open segment, from one comparison to the next.
+PARTS = (8, 1)
 
 
 class Segments:
-    """Windows of a block by their anchor: first start, number of windows, anchor key, and row."""
+    """Windows of a block by their anchor: first start, number of windows, anchor and its key, and row."""
 
     def __init__(self, block: TextBlock):
         data, offsets = block.data, block.offsets
         starts = [np.arange(a, b - LENGTH + 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) if b - a >= LENGTH]
         self.sums = rolling_sums(data)
         if not starts:
-            self.first = self.count = self.row = np.zeros(0, np.int64)
+            self.first = self.count = self.anchor = self.row = np.zeros(0, np.int64)
             self.key = np.zeros(0, np.uint64)
             return
         starts = np.concatenate(starts)
@@ -52,58 +59,79 @@ class Segments:
         new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         self.first = starts[new]
         self.count = np.diff(np.append(new, len(starts)))
-        self.key = hashes[anchor[new]]
+        self.anchor = anchor[new]
+        self.key = hashes[self.anchor]
         self.row = np.searchsorted(offsets, self.first, "right") - 1
 
 
+def _runs(block: TextBlock, row, start, count, lead, key, whole) -> pa.RecordBatch:
+    """Runs of windows: ``lead`` bytes lie between the first start and the anchor."""
+    columns = [start - block.offsets[row], count, lead]
+    return pa.RecordBatch.from_arrays(
+        [block.rows.column(0).take(pa.array(row)), *(pa.array(c.astype(np.int64)) for c in columns), signed(key), signed(whole)],
+        ["doc_id", "start", "n", "lead", "key", "whole"],
+    )
+
+
 def _segments(batches):
     """All segments, with their anchor's key and the hash of all their bytes."""
     for block in text_blocks(batches):
         s = Segments(block)
-        yield pa.RecordBatch.from_arrays(
-            [
-                block.rows.column(0).take(pa.array(s.row)), pa.array((s.first - block.offsets[s.row]).astype(np.int64)),
-                pa.array(s.count.astype(np.int64)), signed(s.key), signed(hash_ranges(s.sums, s.first, s.first + s.count + LENGTH - 1)),
-            ],
-            ["doc_id", "start", "n", "key", "whole"],
-        )
+        whole = hash_ranges(s.sums, s.first, s.first + s.count + LENGTH - 1)
+        yield _runs(block, s.row, s.first, s.count, s.anchor - s.first, s.key, whole)
 
 
-def _windows(batches):
-    """Every window of the segments in the row's list, by its hash."""
+def _parts(batches, size: int):
+    """The runs in each row's list, cut where the distance to the anchor is a multiple of ``size``."""
     for block in text_blocks(batches):
         edges = block.rows.column(2)
         row = np.repeat(np.arange(len(edges)), np.diff(edges.offsets.to_numpy()))
-        starts, counts = (column.to_numpy() for column in edges.flatten().flatten())
+        starts, counts, leads = (column.to_numpy() for column in edges.flatten().flatten())
         owner = np.repeat(np.arange(len(row)), counts)
-        inside = starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        where = block.offsets[row[owner]] + inside
-        yield pa.RecordBatch.from_arrays(
-            [block.rows.column(0).take(pa.array(row[owner])), pa.array(inside), signed(hash_ranges(rolling_sums(block.data), where, where + LENGTH))],
-            ["doc_id", "start", "window"],
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        lead = leads[owner] - inside
+        part = lead // size
+        new = np.flatnonzero((inside == 0) | (np.diff(part, prepend=-1) != 0))
+        count, owner, lead, part = np.diff(np.append(new, len(inside))), owner[new], lead[new], part[new]
+        first = block.offsets[row[owner]] + starts[owner] + inside[new]
+        # The bytes that every window of a part has, also of one that its segment's end cuts short.
+        core = first + lead - part * size
+        sums = rolling_sums(block.data)
+        yield _runs(
+            block, row[owner], first, count, lead,
+            hash_ranges(sums, core, core + LENGTH - size + 1), hash_ranges(sums, first, first + count + LENGTH - 1),
         )
 
 
+def _compare(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that equal an earlier one, and per document a list of those that are still open.
+
+    A run is open if it is the first of its kind and its key has other kinds too.
+    """
+    place = F.struct("doc_id", "start")
+    shared = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{name}-keys")
+    runs = stored(runs.join(shared.hint("merge"), "key"), f"{name}-shared")
+    first = runs.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(first, f"{name}-first")
+    is_first = F.coalesce(F.col("first") == place, F.lit(True))
+    placed = stored(runs.join(first.hint("merge"), "whole", "left").select("doc_id", "start", "n", "lead", "key", is_first.alias("is_first")), f"{name}-placed")
+    repeats = placed.where("not is_first").select("doc_id", "start", (F.col("n") + LENGTH - 1).alias("size"))
+    heads = placed.where("is_first")
+    several = stored(heads.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key"), f"{name}-open")
+    edges = heads.join(several.hint("merge"), "key").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "lead")).alias("edges"))
+    return repeats, edges
+
+
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of byte ranges that repeat earlier text; ranges may overlap."""
     kind = rows.schema["doc_id"].dataType.simpleString()
-    segments = rows.select("doc_id", "text").mapInArrow(_segments, f"doc_id {kind}, start long, n long, key long, whole long")
-    shared = segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    segments = stored(segments.join(shared, "key"), "shared-segments")
-    first = segments.groupBy("whole").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    placed = stored(segments.join(first, "whole").withColumn("is_first", F.col("first") == F.struct("doc_id", "start")).drop("first"), "placed-segments")
-    copies = placed.where("not is_first").select("doc_id", "start", (F.col("n") + LENGTH - 1).alias("size"))
-
-    heads = placed.where("is_first")
-    edges = heads.join(heads.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "key")
-    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("edges"))
-    windows = rows.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(
-        _windows, f"doc_id {kind}, start long, window long"
-    )
-    windows = stored(windows, "edge-windows")
-    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = windows.join(earliest, "window").where(F.col("first") != F.struct("doc_id", "start"))
-    return copies.union(again.select("doc_id", "start", F.lit(LENGTH).cast("long")))
+    schema = f"doc_id {kind}, start long, n long, lead long, key long, whole long"
+    repeats, edges = _compare(rows.select("doc_id", "text").mapInArrow(_segments, schema), "segments")
+    for size in PARTS:
+        parts = rows.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(partial(_parts, size=size), schema)
+        again, edges = _compare(stored(parts, f"parts-of-{size}"), f"parts-of-{size}")
+        repeats = repeats.union(again)
+    return repeats
 
 
 def _remove(batches):
