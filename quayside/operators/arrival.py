@@ -2,10 +2,11 @@
 
 "How late is this row?" needs the greatest event time among all rows that
 arrived earlier.  An unpartitioned window would run in a single task.  Instead
-rows are grouped into blocks of consecutive arrival positions: the maximum of
-each block is a small aggregate (partial aggregation before the shuffle), a
-prefix maximum over those few block rows gives what arrived before each block,
-and a window partitioned by block finishes the job in parallel.
+rows are written in blocks of consecutive arrival order: the maximum of each
+block is a small aggregate, a prefix maximum over those few block rows gives
+what arrived before each block, and a window partitioned by block finishes the
+job in parallel.  Blocks are cut by row count, so neither an outlying position
+nor many rows at one moment makes a block large.
 """
 
 from __future__ import annotations
@@ -16,46 +17,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block when choosing the block width, and the most blocks allowed.
+from quayside.session import stored
+
 ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 50_000
 
 
-def arrival_blocks(df: DataFrame, position: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """A block number that never decreases with ``position`` (a numeric arrival key).
+def arrival_blocks(df: DataFrame, order: Sequence[str | Column], rows: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Write ``df`` with ``_block``, a number that never decreases along ``order``.
 
-    One small aggregate fixes the width, so that the number of blocks is at
-    most ``MAX_BLOCKS`` and about ``rows / rows_per_block``.
+    Spark samples the bounds, so blocks hold about ``rows_per_block`` rows each.
     """
-    stats = df.agg(F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0 or stats["lo"] is None:
-        return F.lit(0).cast("long")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / rows_per_block)))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return F.floor((position - F.lit(lo)) / F.lit(width)).cast("long")
+    ranged = df.repartitionByRange(max(1, math.ceil(rows / rows_per_block)), *order)
+    return stored(ranged.withColumn("_block", F.spark_partition_id().cast("long")), "arrival_blocks")
 
 
 def prior_max(
     df: DataFrame,
     value: str,
     order: Sequence[str | Column],
-    block: Column,
     out: str = "prior_max",
+    rows: int | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly earlier in ``order``.
 
-    ``block`` must never decrease along ``order`` (see ``arrival_blocks``);
-    rows of one block are ordered by ``order`` inside their own task.  The
-    block table has at most ``MAX_BLOCKS`` rows by construction, which bounds
-    the broadcast.
+    ``rows`` is the rough size of ``df``, if the caller knows it more cheaply than by a count.
     """
-    with_block = df.withColumn("_block", block)
-    per_block = with_block.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    blocks = arrival_blocks(df, order, df.count() if rows is None else rows, rows_per_block)
+    per_block = blocks.groupBy("_block").agg(F.max(value).alias("_block_max"))
     before = per_block.select(
         "_block",
         F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
     inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = with_block.join(F.broadcast(before), "_block", "left")
+    joined = blocks.join(before, "_block", "left")
     return joined.withColumn(out, F.greatest(F.col("_before"), F.max(value).over(inside))).drop("_block", "_before")

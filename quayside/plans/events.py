@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.arrival import arrival_blocks, prior_max
+from quayside.operators.arrival import prior_max
 from quayside.plans.metrics import quantile_rows
 
 # Out-of-orderness bound of the event stream, and the wider bound used elsewhere.
@@ -30,8 +30,7 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 def with_prior_max(events: DataFrame) -> DataFrame:
     """Add ``prior_max_ms``, the greatest ``ts_ms`` among rows with a smaller ``seq``."""
-    block = arrival_blocks(events, F.col("seq"))
-    return prior_max(events, "ts_ms", ["seq"], block, out="prior_max_ms")
+    return prior_max(events, "ts_ms", ["seq"], out="prior_max_ms")
 
 
 def late_events(events: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:

@@ -8,9 +8,9 @@ then the greater change id.  A replayed row ties its stored copy on all three
 and changes nothing.  Rows without a key are quarantined with a reason.
 
 Two layouts are supported.  ``bucket`` (the default) partitions by hash
-bucket, so an upsert rewrites only the buckets its keys fall in; ``key``
-partitions by the key itself, one folder per booking, which suits small key
-sets only.
+bucket, so an upsert rewrites only the buckets its keys fall in; ``key`` has
+one folder per booking, which suits small key sets only.  Folders are named by
+the key with a letter before it, since an empty partition value reads as null.
 """
 
 from __future__ import annotations
@@ -107,12 +107,23 @@ class KeyedTable:
 
     @property
     def partition(self) -> str:
-        return "bucket_lo" if self.layout == "bucket" else KEY
+        return "bucket_lo" if self.layout == "bucket" else "ref_folder"
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         if self.layout == "bucket":
             return rows.withColumn("bucket_lo", equal_bucket_lo(key_hash(KEY), self.buckets))
-        return rows
+        return rows.withColumn("ref_folder", F.concat(F.lit("k"), KEY))
+
+    def rows_beside(self, changes: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``changes`` fall in; no others are read.
+
+        Buckets are few, so they are collected and the scan is pruned by their list.
+        """
+        rows = changes.sparkSession.table(self.table)
+        touched = changes.select(self.partition).distinct()
+        if self.layout == "bucket":
+            return rows.where(F.col("bucket_lo").isin([r[0] for r in touched.collect()]))
+        return rows.join(touched, self.partition, "left_semi")
 
 
 def create_keyed_table(
@@ -123,8 +134,8 @@ def create_keyed_table(
         columns = (*CHANGE_COLUMNS, ("bucket_lo", "bigint"))
         parts = ["bucket_lo"]
     elif layout == "key":
-        columns = (*[c for c in CHANGE_COLUMNS if c[0] != KEY], (KEY, "string"))
-        parts = [KEY]
+        columns = (*CHANGE_COLUMNS, ("ref_folder", "string"))
+        parts = ["ref_folder"]
     else:
         raise ValueError("layout is bucket or key")
     table = create_table(spark, warehouse, name, columns, parts)
@@ -149,17 +160,14 @@ def quarantine(spark: SparkSession, rows: DataFrame, rejects: str) -> DataFrame:
 def upsert(spark: SparkSession, kt: KeyedTable, changes: DataFrame, quarantined: bool = False) -> None:
     """Copy-on-write upsert of change rows (one batch or many) into the keyed table.
 
-    Only the partitions holding touched keys are read and rewritten: stored
-    rows are semi-joined with the touched partition values, which Spark turns
-    into dynamic partition pruning of the scan when that list is small (a few
-    buckets), and dynamic overwrite replaces just the partitions written.
+    Only the partitions holding touched keys are read and rewritten; dynamic
+    overwrite replaces just the partitions written.
     ``quarantined`` says the key-less rows were already set aside, so only
     keyed rows are applied.
     """
     keyed_rows = changes.where(F.col(KEY).isNotNull()) if quarantined else quarantine(spark, changes, kt.rejects)
     good = kt.with_partition(keyed_rows)
-    stored = spark.table(kt.table).join(good.select(kt.partition).distinct(), kt.partition, "left_semi")
-    merged = winners(stored.unionByName(good)).select(*spark.table(kt.table).columns)
+    merged = winners(kt.rows_beside(good).unionByName(good)).select(*spark.table(kt.table).columns)
     # Rows go to the writer grouped by partition, so each partition gets few files; a hot one is split.
     overwrite_partitions(spark, merged.hint("rebalance", kt.partition), kt.table)
 
@@ -236,13 +244,7 @@ def compact_changes(spark: SparkSession, kt: KeyedTable, log: tuple[str, str]) -
         return []
     changes = spark.table(log[0]).where(F.col("batch_no").isin(pending))
     good = kt.with_partition(changes.select(KEY, "book_date", "total_amount", "batch_no", "change_id"))
-    stored = spark.table(kt.table)
-    if kt.layout == "bucket":
-        touched = [r[0] for r in good.select("bucket_lo").distinct().collect()]
-        stored = stored.where(F.col("bucket_lo").isin(touched))
-    else:
-        stored = stored.join(good.select(KEY).distinct(), KEY, "left_semi")
-    merged = winners(stored.unionByName(good)).select(*spark.table(kt.table).columns)
+    merged = winners(kt.rows_beside(good).unionByName(good)).select(*spark.table(kt.table).columns)
     overwrite_partitions(spark, merged.hint("rebalance", kt.partition), kt.table)
     drop_partitions(spark, log[0], "batch_no", pending)
     return pending
@@ -411,8 +413,8 @@ def bookings_key_partitioned_load(spark: SparkSession, source_dir: str) -> DataF
     kt = create_keyed_table(spark, wh, name="bookings_by_ref", layout="key")
     bookings, changes = _sources(spark, source_dir)
     good = quarantine(spark, bookings_as_changes(bookings).unionByName(changes), kt.rejects)
-    current = winners(good)
-    append(current.select(*spark.table(kt.table).columns).hint("rebalance", KEY), kt.table)
+    current = kt.with_partition(winners(good))
+    append(current.select(*spark.table(kt.table).columns).hint("rebalance", kt.partition), kt.table)
     return snapshot(spark, kt)
 
 
@@ -433,7 +435,7 @@ def booking_upsert_bucketed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booking_change_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ordered upsert load, then batches 3 and 7 applied again: nothing changes."""
+    """The loaded keyed table, then batches 3 and 7 applied again: nothing changes."""
     _, kt = _loaded(spark, source_dir, "change_replay")
     changes = read_change_rows(spark, changes_path(source_dir))
     for b in (3, 7):

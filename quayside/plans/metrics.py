@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,11 @@ from quayside.functions.avro import (
 )
 from quayside.functions.avro_json import decode_json
 from quayside.functions.values import digits_order_key, epoch_millis_time, millis_between
-from quayside.operators.arrival import arrival_blocks, prior_max
+from quayside.operators.arrival import prior_max
 from quayside.operators.latest import drop_copies
 from quayside.operators.parallelism import spread
 from quayside.plans.lake import append, create_table, run_warehouse
+from quayside.session import stored
 from quayside.sources.messages import BINARY, JSON, encoding_of, read_messages
 
 # The request-metric record that messages carry: its field names and Avro types.
@@ -147,14 +147,13 @@ def late_flags(records: DataFrame, bound_ms: int = LATE_BOUND_MS, arrivals: Data
     """Flag records whose event time is more than ``bound_ms`` behind the latest earlier event time.
 
     Arrival is publish time then message id; the running maximum comes from
-    ``prior_max`` in blocks of publish time, so no single task sees every row.
-    The block width is sized from ``arrivals`` (by default the records), any
-    table with the same publish times, such as the raw messages, which are
-    cheaper to scan than decoded records.
+    ``prior_max`` in blocks of arrival order, so no single task sees every row.
+    The number of blocks follows the size of ``arrivals`` (by default the
+    records), such as the raw messages, which are cheaper to count than decoded
+    records.
     """
-    position = F.unix_micros("publish_time")
-    block = arrival_blocks(arrivals if arrivals is not None else records, position)
-    flagged = prior_max(records, "event_time", arrival_order(), block, out="prior_max")
+    rows = None if arrivals is None else arrivals.count()
+    flagged = prior_max(records, "event_time", arrival_order(), rows=rows)
     late = F.coalesce(F.col("event_time") < F.col("prior_max") - F.expr(f"INTERVAL {bound_ms} MILLISECONDS"), F.lit(False))
     return flagged.select("message_id", "event_time", "prior_max", late.alias("late"))
 
@@ -285,13 +284,10 @@ def metric_decode_failures(spark: SparkSession, source_dir: str) -> DataFrame:
         (("message_id", "string"), ("publish_time", "timestamp"), ("encoding", "string"),
          ("reason", "string"), ("data", "binary")),
     )
-    # Both tables come from one decode: it is kept (spilling to disk as needed) for the two writes.
-    decoded = _decoded(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append(decoded_records(decoded), decoded_t)
-        append(failed_messages(decoded), failed_t)
-    finally:
-        decoded.unpersist()
+    # Both tables come from one decode, which is written for them.
+    decoded = stored(_decoded(spark, source_dir), "decoded_messages")
+    append(decoded_records(decoded), decoded_t)
+    append(failed_messages(decoded), failed_t)
     return spark.table(failed_t)
 
 
@@ -341,8 +337,15 @@ def metric_late_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_archive_decode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archived framed records read into the current schema revision, with the writer's revision."""
+    """Archived framed records read into the current schema revision, with the writer's revision.
+
+    Payloads that do not decode are written to a quarantine table with the reason.
+    """
+    wh = run_warehouse(spark, "archive_decode")
     decoded, reader = decoded_archive(spark, source_dir, CURRENT_REVISION)
+    decoded = stored(decoded, "decoded_archive")
+    failed = decoded.where(~F.col("ok")).select("archive_id", "reason", "payload")
+    append(failed, create_table(spark, wh, "archive_quarantine", failed.dtypes))
     return decoded.where(F.col("ok")).select("archive_id", "writer_revision", *reader.names)
 
 

@@ -114,8 +114,8 @@ def test_key_estimate_within_tolerance(spark, data_root):
 
 
 def test_key_partitioned_load_keeps_key_text(spark):
-    # Made-up keys that partition inference would turn into numbers or trim.
-    rows = [("00012345", T, Decimal(1)), ("abc ", T, Decimal(2)), ("ABC", T, Decimal(3)), ("x=y/z", T, Decimal(4))]
+    # Made-up keys that partition folders could turn into numbers, trim or lose.
+    rows = [("00012345", T, Decimal(1)), ("abc ", T, Decimal(2)), ("ABC", T, Decimal(3)), ("x=y/z", T, Decimal(4)), ("", T, Decimal(5))]
     wh = run_warehouse(spark, "key_text")
     kt = keyed.create_keyed_table(spark, wh, layout="key")
     bookings = spark.createDataFrame(rows, "book_ref string, book_date timestamp_ntz, total_amount decimal(20,0)")

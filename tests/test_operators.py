@@ -13,8 +13,7 @@ def test_prior_max_matches_brute_force_across_blocks(spark):
     rows = [(i * 3 + rnd.randint(0, 2), rnd.choice([None, rnd.randint(0, 50)])) for i in range(400)]
     df = spark.createDataFrame(rows, "pos long, v long")
     for per_block in (1, 7, 1000):
-        block = arrival_blocks(df, F.col("pos"), rows_per_block=per_block)
-        got = {r.pos: r.prior for r in prior_max(df, "v", ["pos"], block, out="prior").collect()}
+        got = {r.pos: r.prior for r in prior_max(df, "v", ["pos"], out="prior", rows_per_block=per_block).collect()}
         best = None
         for pos, v in sorted(rows):
             assert got[pos] == best, (per_block, pos)
@@ -22,6 +21,12 @@ def test_prior_max_matches_brute_force_across_blocks(spark):
                 best = v if best is None else max(best, v)
 
 
+def test_an_outlying_position_does_not_fill_one_block(spark):
+    df = spark.range(10_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    sizes = [r["count"] for r in arrival_blocks(df, ["id"], 10_001, rows_per_block=1_000).groupBy("_block").count().collect()]
+    assert sum(sizes) == 10_001 and len(sizes) > 5 and max(sizes) < 3_000
+
+
 def test_latest_per_key_rule(spark):
     # Made-up versions: a null date loses, ties go to the later batch, then the greater id.
     rows = [
