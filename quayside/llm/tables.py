@@ -1,4 +1,4 @@
-"""Intermediate tables of the text operators, kept in the shared checkpoint folder."""
+"""What the text operators share: their input columns, intermediate tables, and the package on executors."""
 
 from __future__ import annotations
 
@@ -10,17 +10,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import job_dir
+from quayside.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["one_in_four", "ship_package", "stored", "texts_of"]
 
 
 def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
