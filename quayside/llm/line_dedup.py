@@ -1,9 +1,10 @@
 """Removal of text that an earlier document already has, by aligning pairs of documents line by line.
 
-Documents that share a rare line are aligned with each other; for a frequent
-line every document is aligned with the first one that has it, which finds the
-same text without comparing all holders.  Patience diff aligns the lines of a
-pair, and the aligned blocks are deleted from the later document.
+A run is a shortest stretch of neighbouring lines with enough words to count as
+a repeat.  Every document is aligned with the first holder of each of its runs,
+which finds the same text as comparing all holders.  Patience diff aligns the
+lines of a pair; runs that it leaves, because they moved or occur several times,
+are looked up one by one.  What both have is deleted from the later document.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import hash_ranges, line_spans, rolling_sums, text_blocks, word_spans
 from quayside.llm.tables import stored, texts_of
 
-#: All documents with a line are compared with each other up to this many; beyond, each with the first.
-RARE = 6
 #: Shorter common blocks (in words) are chance matches and stay.
 MIN_WORDS = 10
 
@@ -67,8 +66,34 @@ def patience_pairs(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def short_runs(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first line and end of the shortest runs of lines with ``min_words`` words, from every line on and up to every line.
+
+    ``words`` counts those of each line, and the lines of row i are ``bounds[i]``
+    up to ``bounds[i + 1]``.  The runs inside a block of at least ``min_words``
+    words cover all of its lines.
+    """
+    sums, lines = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    rows = np.searchsorted(bounds, lines, "right") - 1
+    ends = np.searchsorted(sums, sums[:-1] + min_words)
+    starts = np.searchsorted(sums, sums[1:] - min_words, "right") - 1
+    onward, upto = ends <= bounds[rows + 1], starts >= bounds[rows]
+    return (
+        np.concatenate([rows[onward], rows[upto]]), np.concatenate([lines[onward], starts[upto]]),
+        np.concatenate([ends[onward], lines[upto] + 1]),
+    )
+
+
+def _runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    _, starts, ends = short_runs(np.array(words, np.int64), np.array([0, len(lines)]), min_words)
+    return list(zip(starts.tolist(), ends.tolist()))
+
+
 def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Lines of ``later`` in common blocks of at least ``min_words`` words; ``words`` counts those of its lines."""
+    """Lines of ``later`` in common blocks of at least ``min_words`` words, wherever ``earlier`` has them.
+
+    ``words`` counts the words of the lines of ``later``.
+    """
     removed, block, size, last = [], [], 0, None
     for i, j in [*patience_pairs(earlier, later), (-2, -2)]:
         if last is None or (i, j) != (last[0] + 1, last[1] + 1):
@@ -79,20 +104,37 @@ def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_w
             block.append(j)
             size += words[j]
         last = (i, j)
-    return removed
-
-
-def _describe(batches):
-    """Per document the hash and the number of words of each line."""
+    gone, known = set(removed), set(earlier)
+    if any(line in known and j not in gone for j, line in enumerate(later)):
+        # A line that only the earlier document has ends a run there, which then matches nothing.
+        size_of = dict(zip(later, words))
+        held = {tuple(earlier[i:end]) for i, end in _runs(earlier, [size_of.get(line, min_words) for line in earlier], min_words)}
+        for j, end in _runs(later, words, min_words):
+            if tuple(later[j:end]) in held:
+                gone.update(range(j, end))
+    return sorted(gone)
+
+
+def _describe(batches, min_words):
+    """Per document the hash and the number of words of each line, and the hashes of its runs."""
     for block in text_blocks(batches):
         lines, words = line_spans(block), word_spans(block)
-        hashes = hash_ranges(rolling_sums(block.data), lines.starts, lines.ends).view(np.int64)
+        sums = rolling_sums(block.data)
+        hashes = hash_ranges(sums, lines.starts, lines.ends).view(np.int64)
         counts = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
+        rows, starts, ends = short_runs(counts, lines.bounds, min_words)
+        runs = hash_ranges(sums, lines.starts[starts], lines.ends[ends - 1]).view(np.int64)
+        order = np.lexsort((runs, rows))
+        rows, runs = rows[order], runs[order]
+        new = np.ones(len(runs), bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1])
+        run_bounds = np.searchsorted(rows[new], np.arange(len(lines.bounds)))
         bounds = pa.array(lines.bounds, pa.int32())
         yield pa.RecordBatch.from_arrays(
             [block.rows.column(0), pa.ListArray.from_arrays(bounds, pa.array(hashes)),
-             pa.ListArray.from_arrays(bounds, pa.array(counts, pa.int32()))],
-            ["doc_id", "lines", "words"],
+             pa.ListArray.from_arrays(bounds, pa.array(counts, pa.int32())),
+             pa.ListArray.from_arrays(pa.array(run_bounds, pa.int32()), pa.array(runs[new]))],
+            ["doc_id", "lines", "words", "runs"],
         )
 
 
@@ -113,20 +155,19 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``doc_id``, the remaining ``text`` and the number of removed lines of every document.
 
-    The document with the smaller id is the earlier one, so the first copy of
-    a text always stays.  Repeats inside one document stay too.  A null text
+    A line goes if it stands in a block of neighbouring lines with at least
+    ``min_words`` words that an earlier document has too.  The document with the
+    smaller id is the earlier one, so the first copy of a text always stays.  Repeats inside one document stay too.  A null text
     stays null; a document that is an exact copy ends with an empty text.
     """
     rows = texts_of(documents, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    described = stored(rows.where("text is not null").mapInArrow(_describe, f"doc_id {kind}, lines array<long>, words array<int>"), "lines")
-    filled = F.transform(F.arrays_zip("lines", "words"), lambda x: F.when(x["words"] > 0, x["lines"]))
-    held = described.select("doc_id", F.explode(F.array_distinct(filled)).alias("line")).where("line is not null")
-    shared = held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    held = stored(held.join(shared, "line"), "shared-lines")
-    rare = held.where(F.col("n") <= RARE).select("line", "doc_id")
-    pairs = rare.select("line", F.col("doc_id").alias("a")).join(rare.select("line", F.col("doc_id").alias("b")), "line").where("a < b")
-    pairs = pairs.select("a", "b").union(held.where("doc_id > first").select("first", "doc_id")).distinct()
+    described = stored(rows.where("text is not null").mapInArrow(
+        lambda batches: _describe(batches, min_words), f"doc_id {kind}, lines array<long>, words array<int>, runs array<long>"
+    ), "lines")
+    held = described.select("doc_id", F.explode("runs").alias("run"))
+    shared = held.groupBy("run").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("run", "a")
+    pairs = held.join(shared, "run").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
     def align(batches):
         for batch in batches:
