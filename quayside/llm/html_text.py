@@ -42,6 +42,12 @@ words links before_words before_links after_words after_links furniture article
 120 0.0 45 0.1 8 0.0 0 1 1
 5 1.0 50 0.0 40 0.0 0 1 1
 20 0.6 70 0.0 60 0.0 0 1 1
+40 0.0 60 0.0 2 1.0 0 1 1
+3 0.0 40 0.0 4 1.0 0 1 1
+55 0.0 5 1.0 6 1.0 0 1 1
+12 0.0 70 0.0 0 0.0 0 1 1
+2 0.0 12 0.0 0 0.0 0 1 1
+70 0.05 0 0.0 0 0.0 0 1 1
 1 1.0 0 0.0 1 1.0 0 0 0
 1 1.0 1 1.0 2 1.0 0 0 0
 3 1.0 2 1.0 30 0.0 0 0 0
@@ -50,12 +56,29 @@ words links before_words before_links after_words after_links furniture article
 6 0.5 4 0.0 0 0.0 0 0 0
 9 0.9 8 1.0 7 1.0 0 0 0
 25 0.8 9 0.9 20 0.9 0 0 0
+2 0.0 60 0.0 5 1.0 0 0 0
+1 0.0 3 1.0 8 1.0 0 0 0
+5 0.0 40 0.0 3 1.0 0 0 0
 15 0.0 3 1.0 50 0.0 0 0 1
 30 0.0 4 0.0 60 0.0 0 0 1
 60 0.0 30 0.0 40 0.0 0 0 1
 80 0.1 60 0.0 12 0.0 0 0 1
 12 0.0 80 0.1 70 0.0 0 0 1
 150 0.05 20 0.0 5 0.0 0 0 1
+3 0.0 1 1.0 50 0.0 0 0 1
+2 0.0 60 0.0 45 0.0 0 0 1
+5 0.0 40 0.0 8 0.0 0 0 1
+1 0.0 30 0.0 4 0.0 0 0 1
+4 0.0 20 0.0 1 0.0 0 0 1
+6 0.5 50 0.0 40 0.0 0 0 1
+40 0.7 50 0.0 30 0.0 0 0 1
+45 0.6 30 0.0 3 1.0 0 0 1
+40 0.0 60 0.0 2 1.0 0 0 1
+18 0.0 40 0.0 4 1.0 0 0 1
+90 0.0 3 1.0 1 1.0 0 0 1
+20 0.0 70 0.0 0 0.0 0 0 1
+25 0.0 4 1.0 0 0.0 0 0 1
+70 0.05 0 0.0 0 0.0 0 0 1
 """
 
 DROPPED = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "object", "canvas"}
