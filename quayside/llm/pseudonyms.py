@@ -6,6 +6,9 @@ that a few Feistel rounds mix with a keyed hash.  The result is a value of the
 same kind and format, and equal values get equal pseudonyms in every document,
 so records stay linked while the true values are gone.  Everything runs as
 built-in SQL functions.
+
+Dates are numeric ones with a four-digit year, in any usual order.  Telephone
+numbers are North American ones with separators and all with a country code.
 """
 
 from __future__ import annotations
@@ -18,11 +21,17 @@ from quayside.llm.tables import texts_of
 ROUNDS = 4
 
 CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]*\d)"
-PHONE = r"(?<![\w+])(?:\+1[ .-]?\(?\d{3}|\(?[2-9]\d{2})\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+PHONE = r"(?<![\w+])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?|\(?[2-9]\d{2}\)?[ .-]\d{3}[ .-])\d{4}(?!\d)"
+#: Country codes have one to three digits, and no code begins with another one.
+COUNTRY = r"(?:\+|00(?=\d{1,3}[ ./(-]))(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+ABROAD = rf"(?<![\w+.-]){COUNTRY}(?:[ ./-]?\(0\))?(?:[ ./()-]{{0,2}}\d){{6,12}}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\d-])"
-PATTERN = "|".join([MAIL, DATE, ADDRESS, PHONE, CARD])
+YEAR_FIRST = r"(?:19|20)\d{2}(?:/\d{1,2}/|\.\d{1,2}\.)\d{1,2}"
+YEAR_LAST = r"(?:\d{1,2}/\d{1,2}/|\d{1,2}\.\d{1,2}\.|\d{1,2}-\d{1,2}-)(?:19|20)\d{2}"
+OTHER_DATE = rf"(?<![\d./-])(?:{YEAR_FIRST}|{YEAR_LAST})(?!\d|[./-]\d)"
+PATTERN = "|".join([MAIL, DATE, OTHER_DATE, ADDRESS, PHONE, ABROAD, CARD])
 FIRST_DAY, DAY_SIDE = "1900-01-01", 270
 
 
@@ -106,6 +115,13 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(F.when(value.startswith("+1"), "+1").otherwise(""), _fill(F.regexp_replace(value, r"^\+1", ""), mixed))
 
 
+def _abroad(value: Column, key: str) -> Column:
+    """Another number of the same length in the same country; a zero in brackets stays."""
+    start = F.regexp_extract(value, rf"^{COUNTRY}(?:[ ./-]?\(0\))?", 0)
+    rest = value.substr(F.length(start) + 1, F.length(value))
+    return F.concat(start, _fill(rest, _halves(F.regexp_replace(rest, r"\D", ""), key, "abroad")))
+
+
 def _address(value: Column, key: str) -> Column:
     """Another IPv4 address; values with a part above 255 stay."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
@@ -117,12 +133,55 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) <= 255, mixed).otherwise(value)
 
 
+def _another_day(day: Column, key: str) -> Column:
+    """Permute the days from 1900-01-01 to mid-2099, counted from the first."""
+    side = F.lit(DAY_SIDE)
+    left, right = _feistel(F.floor(day / side), F.pmod(day, side), side, side, key, "date")
+    return left * side + right
+
+
+def _day_on(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
 def _date(value: Column, key: str) -> Column:
     """Another day from 1900-01-01 to mid-2099; values that are no day stay."""
-    day, side = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date")).cast("long"), F.lit(DAY_SIDE)
-    left, right = _feistel(F.floor(day / side), F.pmod(day, side), side, side, key, "date")
-    mixed = F.date_add(F.lit(FIRST_DAY).cast("date"), (left * side + right).cast("int")).cast("string")
-    return F.when(day.between(0, DAY_SIDE**2 - 1), mixed).otherwise(value)
+    day = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date")).cast("long")
+    return F.when(day.between(0, DAY_SIDE**2 - 1), _day_on(_another_day(day, key)).cast("string")).otherwise(value)
+
+
+def _other_date(value: Column, key: str) -> Column:
+    """Another day in the same order, with the same separators and leading zeros.
+
+    With slashes the month comes first, otherwise the day, unless only the other
+    order gives a day.  Such a value gets one that also reads only that way, so
+    different days never get the same pseudonym.
+    """
+    parts = F.split(value, r"\D")
+    mark = F.regexp_extract(value, r"\D", 0)
+    year_first = F.length(parts[0]) == 4
+    year, x, y = F.when(year_first, parts[0]).otherwise(parts[2]), F.when(year_first, parts[1]).otherwise(parts[0]), F.when(
+        year_first, parts[2]
+    ).otherwise(parts[1])
+    usual_month_first = year_first | (mark == "/")
+    swapped = ~year_first & (F.when(usual_month_first, x).otherwise(y).cast("int") > 12)
+    month_first = usual_month_first != swapped
+    month, date = F.when(month_first, x).otherwise(y), F.when(month_first, y).otherwise(x)
+    day = F.datediff(
+        F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(date, 2, "0"))), F.lit(FIRST_DAY).cast("date")
+    ).cast("long")
+    # Walk along the permutation to the next day after the 12th; two of five days are before it.
+    later = lambda d, i: F.when((i > 0) & (~swapped | (F.dayofmonth(_day_on(d)) > 12)), d).otherwise(_another_day(d, key))
+    moved = F.aggregate(F.sequence(F.lit(0), F.lit(60)), day, later)
+    padded = ~F.concat(F.lit("."), value, F.lit(".")).rlike(r"\D[1-9]\D")
+    number = lambda n: F.when(padded, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string"))
+
+    def written(d: Column) -> Column:
+        m, n, y = number(F.month(d)), number(F.dayofmonth(d)), F.year(d).cast("string")
+        return F.when(year_first, F.concat_ws("/", y, m, n)).when(month_first, F.concat_ws("/", m, n, y)).otherwise(F.concat_ws("/", n, m, y))
+
+    text = _steps(moved, _day_on, written, lambda t: F.replace(t, F.lit("/"), mark))
+    return F.when(day.between(0, DAY_SIDE**2 - 1), text).otherwise(value)
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -146,8 +205,10 @@ def pseudonymise(
         return (
             F.when(value.contains("@"), _mail(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+            .when(value.rlike(f"^(?:{OTHER_DATE})$"), _other_date(value, key))
             .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(value, key))
             .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
+            .when(value.rlike(f"^(?:{ABROAD})$"), _abroad(value, key))
             .otherwise(_card(value, key))
         )
 
