@@ -7,11 +7,12 @@ whole table it is meant for, and returns the result as a DataFrame.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, html_text, language, line_dedup, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
+from quayside.llm import decontamination, html_text, language, line_dedup, merkle, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
 from quayside.llm.tables import one_in_four, ship_package
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -82,3 +83,21 @@ def document_repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """What remains of every document without 100-byte strings that occur earlier."""
     cleaned = repeated_substrings.remove_repeated_substrings(read(spark, source, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which some texts lost their capitals.
+
+    The copy is made here: every document whose id's crc32 is divisible by 5 has
+    A-Z in lower case.  ``verified`` tells which documents still match the manifest.
+    """
+    capitals, small = string.ascii_uppercase, string.ascii_lowercase
+    others = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = read(spark, source, "documents").select("doc_id", "source", "text", *others[2:], merkle.row_digest(*others, "text").alias("leaf"))
+    copy = F.when(changed, merkle.row_digest(*others, F.translate("text", capitals, small))).otherwise(F.col("leaf"))
+    manifest = merkle.build_manifest(rows.withColumn("copy", copy), "doc_id", "source", "leaf", "copy")
+    return merkle.prove(manifest).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
