@@ -188,7 +188,8 @@ def build_manifest(
     leaves = rows.select(
         tree.alias("tree"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"), F.col(claimed_col or digest_col).alias("claimed")
     )
-    leaves = _numbered(leaves)
+    # Digests are written first, since ranges are drawn from a sample: the rows themselves are read once.
+    leaves = _numbered(stored(leaves, "manifest-digests"))
     groups = _blocks(leaves, block_levels)
     roots = _group_roots(groups).select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest")
     top_leaves = stored(_numbered(roots), "manifest-groups")

@@ -12,10 +12,11 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, html_text, language, line_dedup, merkle, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
+from quayside.llm import alignment, decontamination, html_text, language, line_dedup, merkle, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
 from quayside.llm.tables import one_in_four, ship_package
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -23,9 +24,9 @@ def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
@@ -101,3 +102,10 @@ def document_manifest(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    aligned = alignment.align_tokenizers(read(spark, source, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE), tokenizer_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
