@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import alignment, decontamination, html_text, language, line_dedup, merkle, ngram_join, pseudonyms, quality, repeated_substrings, sentencepiece_bpe, toxicity
+from quayside.llm import alignment, decontamination, html_text, language, line_dedup, merkle, ngram_join, pseudonyms, quality, repeated_substrings, secret_scan, sentencepiece_bpe, toxicity
 from quayside.llm.tables import one_in_four, ship_package
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -109,3 +109,19 @@ def document_alignment(spark: SparkSession, source: str) -> DataFrame:
     aligned = alignment.align_tokenizers(read(spark, source, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE), tokenizer_path())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Secrets of every document: counts of the sure patterns' findings, and all spans as text."""
+    found = secret_scan.find_secrets(read(spark, source, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def spans(findings):
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start.cast("string"), f.end.cast("string"))), ",")
+
+    sure = F.filter("findings", lambda f: f.kind != secret_scan.LEARNED)
+    return found.select(
+        "doc_id", *[count(kind) for kind in secret_scan.PATTERNS], F.sha2(spans(sure), 256).alias("base_sha256"), spans("findings").alias("spans")
+    )
