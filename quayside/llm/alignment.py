@@ -16,6 +16,7 @@ a block, and no table of pairs is sent to all tasks.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -56,6 +57,7 @@ class ByteTokens:
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
             self.pieces[i] = piece
+        self.sizes = np.array(list(map(len, self.pieces)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [self._gaps(t) if len(t) > 100_000 and LONG_GAP.search(t) else self.encoding.encode_to_numpy(t, disallowed_special=()) for t in texts]
@@ -78,6 +80,7 @@ class PieceTokens:
             piece = self.model.id_to_piece(i)
             plain = not self.model.is_control(i) and not self.model.is_unknown(i)
             self.pieces.append(bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode() if plain else b"")
+        self.sizes = np.array(list(map(len, self.pieces)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.uint32) for ids in self.model.encode(texts, num_threads=1)]
@@ -163,6 +166,22 @@ def pair_keys(texts: Aligned, merge: Merge) -> np.ndarray:
     return texts.a[merge.a].astype(np.int64) << 32 | texts.b[merge.b].astype(np.int64)
 
 
+@functools.cache
+def id_words(n: int) -> list[str]:
+    """The ids below ``n`` as text, each with the three marks that may follow it."""
+    return [f"{i}{mark}" for i in range(n) for mark in ",|;"]
+
+
+def pack_ids(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Ids in as few bytes as the vocabulary needs, compressed."""
+    return pa.compress(ids.astype(np.min_scalar_type(vocabulary)).tobytes(), "zstd", asbytes=True)
+
+
+def unpack_ids(packed: bytes, n: int, vocabulary: int) -> np.ndarray:
+    kind = np.min_scalar_type(vocabulary)
+    return np.frombuffer(pa.decompress(packed, n * kind.itemsize, "zstd", asbytes=True), kind).astype(np.uint32)
+
+
 def group_texts(texts: Aligned, merge: Merge) -> list[str]:
     """Per text its groups as ``a1,a2|b1;a3|b2,b3``."""
     n = len(texts.a) + len(texts.b)
@@ -174,9 +193,8 @@ def group_texts(texts: Aligned, merge: Merge) -> list[str]:
     b_place = np.arange(len(texts.b)) + a_before[b_group + 1]
     ids[a_place], ids[b_place] = texts.a, texts.b
     ends[a_place[merge.a_done - 1]], ends[b_place[merge.b_done - 1]] = 1, 2
-    values, which = np.unique(ids * 3 + ends, return_inverse=True)
-    words = [f"{v // 3}{',|;'[v % 3]}" for v in values.tolist()]
-    bounds, which = (texts.a_bounds + texts.b_bounds).tolist(), which.tolist()
+    words = id_words(1 << int(max(ids, default=0)).bit_length())
+    bounds, which = (texts.a_bounds + texts.b_bounds).tolist(), (ids * 3 + ends).tolist()
     return ["".join([words[i] for i in which[lo:hi]])[:-1] for lo, hi in zip(bounds, bounds[1:])]
 
 
@@ -211,16 +229,11 @@ def align_tokenizers(documents: DataFrame, byte_bpe_path: str, piece_path: str,
     kind = rows.schema["doc_id"].dataType.simpleString()
     shared = rows.sparkSession.sparkContext.broadcast((a_content, b_content))
 
-    def sizes():
-        a, b = _tokenizers(*shared.value)
-        return np.array([len(p) for p in a.pieces]), np.array([len(p) for p in b.pieces])
-
     def tokens(batches):
         a, b = _tokenizers(*shared.value)
-        a_type, b_type = np.min_scalar_type(len(a.pieces)), np.min_scalar_type(len(b.pieces))
         for number, block in enumerate(text_blocks(batches)):
             texts = tokenize(block.rows.column(1).to_pylist(), a, b)
-            merge = texts.merge(*sizes())
+            merge = texts.merge(a.sizes, b.sizes)
             pairs, which = np.unique(pair_keys(texts, merge), return_inverse=True)
             owner = np.searchsorted(texts.a_bounds, merge.a, "right")
             once = np.unique(owner * max(len(pairs), 1) + which) % max(len(pairs), 1)
@@ -230,8 +243,8 @@ def align_tokenizers(documents: DataFrame, byte_bpe_path: str, piece_path: str,
                     pa.ListArray.from_arrays([0, block.rows.num_rows], block.rows.column(0)),
                     pa.array([np.diff(texts.a_bounds)], pa.list_(pa.int64())),
                     pa.array([np.diff(texts.b_bounds)], pa.list_(pa.int64())),
-                    pa.array([texts.a.astype(a_type).tobytes()]),
-                    pa.array([texts.b.astype(b_type).tobytes()]),
+                    pa.array([pack_ids(texts.a, len(a.pieces))]),
+                    pa.array([pack_ids(texts.b, len(b.pieces))]),
                     pa.array([pairs], pa.list_(pa.int64())),
                     pa.array([np.bincount(once, minlength=len(pairs))], pa.list_(pa.int64())),
                 ],
@@ -257,12 +270,11 @@ def align_tokenizers(documents: DataFrame, byte_bpe_path: str, piece_path: str,
     def settle(answers: pa.Table, block: pa.Table) -> pa.Table:
         a, b = _tokenizers(*shared.value)
         own = block.slice(0, 1)
-        a_ids, b_ids = (
-            np.frombuffer(own[c][0].as_py(), np.min_scalar_type(len(t.pieces))).astype(np.uint32) for c, t in (("a", a), ("b", b))
-        )
         n_a, n_b = (np.array(own[c][0].as_py(), np.int64) for c in ("n_a", "n_b"))
+        a_ids = unpack_ids(own["a"][0].as_py(), n_a.sum(), len(a.pieces))
+        b_ids = unpack_ids(own["b"][0].as_py(), n_b.sum(), len(b.pieces))
         texts = Aligned(a_ids, b_ids, _bounds(n_a), _bounds(n_b))
-        merge = texts.merge(*sizes())
+        merge = texts.merge(a.sizes, b.sizes)
         pairs, count, best = (answers[c].to_numpy() for c in ("pairs", "count", "best"))
         order = np.argsort(pairs)
         at = order[np.searchsorted(pairs, pair_keys(texts, merge), sorter=order)]
