@@ -382,12 +382,6 @@ def _loaded(
     return wh, kt
 
 
-def bookings_upsert_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings loaded into the keyed table, then change batches 0 to 11 upserted in order."""
-    _, kt = _loaded(spark, source_dir, "upsert_load", ordered=True)
-    return snapshot(spark, kt)
-
-
 def bookings_snapshot_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed table's current rows, each also printed as a text line."""
     wh, kt = _loaded(spark, source_dir, "snapshot_export")

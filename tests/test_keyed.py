@@ -89,7 +89,7 @@ def _brute_split(hashes, max_rows):
 
 def test_bucket_rebalance_matches_brute_force(spark, data_root):
     source = f"{data_root}/sf0.001"
-    keys = [r.book_ref for r in keyed.bookings_upsert_load(spark, source).collect()]
+    keys = [r.book_ref for r in keyed.booking_upsert_copy_on_write(spark, source).collect()]
     hashes = [int(hashlib.md5(k.encode()).hexdigest()[:8], 16) for k in keys]
     for max_rows in (40, 100):
         got = sorted(tuple(r) for r in keyed.booking_bucket_rebalance(spark, source, max_rows=max_rows).collect())
@@ -100,7 +100,7 @@ def test_bucket_merge_keeps_every_key(spark, data_root):
     source = f"{data_root}/sf0.001"
     report = keyed.booking_bucket_merge(spark, source, max_rows=150).collect()
     assert 1 <= len(report) <= 8
-    assert sum(r.rows for r in report) == keyed.bookings_upsert_load(spark, source).count()
+    assert sum(r.rows for r in report) == keyed.booking_upsert_copy_on_write(spark, source).count()
     assert all(r.rows <= 150 or r.bucket_hi - r.bucket_lo == HASH_SPACE // 8 for r in report)
 
 
