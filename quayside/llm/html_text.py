@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled blocks: words and link density of the block, of the one before and of the one after;
-#: whether an enclosing element is named as page furniture; whether one is an article; the label.
+#: whether an enclosing element is page furniture; whether one is an article; the label.
 LABELLED_BLOCKS = """
 words links before_words before_links after_words after_links furniture article main
 1 1.0 0 0.0 1 1.0 1 0 0
@@ -82,12 +83,18 @@ words links before_words before_links after_words after_links furniture article
 """
 
 DROPPED = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "object", "canvas"}
-FURNITURE = {"nav", "aside", "footer", "form", "button", "select", "menu", "dialog"}
+FURNITURE = {"nav", "aside", "footer", "button", "select", "menu", "dialog"}
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer login masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name, as in "comment-list"; others change its meaning, as in "has-sidebar".
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box btn button buttons col column container content footer global group header inner item items layer left "
+    "link links list main message mobile nav page panel post posts primary right row section secondary site slot top unit user widget "
+    "wrap wrapper".split()
+)
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr "
@@ -102,6 +109,16 @@ class Block(NamedTuple):
     links: float
     furniture: bool
     article: bool
+    form: int
+
+
+def names_furniture(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that the element is page furniture."""
+    for name in names.split():
+        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower()))
+        if not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | NEUTRAL_NAMES:
+            return True
+    return False
 
 
 class _Blocks(HTMLParser):
@@ -110,15 +127,16 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.open: list[tuple[str, bool, bool, bool, bool, int]] = [("", False, False, False, False, 0)]
+        self.n_open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
+        self.forms = 0
 
     def cut(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            _, _, _, furniture, article = self.open[-1]
-            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), furniture, article))
+            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), *self.open[-1][3:]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -126,31 +144,38 @@ class _Blocks(HTMLParser):
             self.cut()
             if tag == self.open[-1][0] == "p":
                 self.open.pop()
+                self.n_open[tag] -= 1
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, dropped, link, furniture, article = self.open[-1]
+        _, dropped, link, furniture, article, form = self.open[-1]
         names, hidden = "", False
         for name, value in attrs:
             if name in ("class", "id", "role"):
                 names += f" {value}"
             elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
                 hidden = True
-        named = names and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
-        furniture = furniture or tag in FURNITURE or bool(named) or tag == "header" and not article
-        self.open.append((tag, dropped or hidden or tag in DROPPED, link or tag == "a", furniture, article or tag in ("article", "main")))
+        page = tag in ("html", "body")
+        if tag in FURNITURE or tag == "header" and not article or names and not page and names_furniture(names):
+            furniture = True
+        if tag == "form" and not form:
+            self.forms += 1
+            form = self.forms
+        self.n_open[tag] += 1
+        self.open.append((tag, dropped or hidden or tag in DROPPED, link or tag == "a", furniture, article or tag in ("article", "main"), form))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.cut()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+        while self.n_open[tag]:
+            last = self.open.pop()[0]
+            self.n_open[last] -= 1
+            if last == tag:
                 break
 
     def handle_data(self, data):
-        _, dropped, link, _, _ = self.open[-1]
+        _, dropped, link, *_ = self.open[-1]
         if not dropped:
             self.parts.append(data)
             if link:
@@ -163,7 +188,12 @@ def text_blocks_of(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.cut()
-    return parser.blocks
+    words = Counter()
+    for block in parser.blocks:
+        words[block.form] += block.words
+    # A form is furniture unless it wraps the page, that is, holds half of its words.
+    small = {form for form, n in words.items() if form and 2 * n < words.total()}
+    return [block._replace(furniture=True) if block.form in small else block for block in parser.blocks]
 
 
 def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
@@ -206,7 +236,7 @@ def _is_main(features: tuple) -> bool:
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines."""
     blocks = text_blocks_of(html)
-    nothing = Block("", 0, 0.0, False, False)
+    nothing = Block("", 0, 0.0, False, False, 0)
     kept = []
     for before, block, after in zip([nothing, *blocks], blocks, [*blocks[1:], nothing]):
         if _is_main((block.furniture, block.article, block.words, block.links, before.words, before.links, after.words, after.links)):

@@ -22,6 +22,8 @@ from quayside.llm.tables import stored, texts_of
 
 #: Shorter common blocks (in words) are chance matches and stay.
 MIN_WORDS = 10
+#: Pairs of documents that a task holds as Python objects at once.
+PAIRS = 64
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -170,7 +172,7 @@ def remove_repeated_lines(
     pairs = held.join(shared, "run").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
     def align(batches):
-        for batch in batches:
+        for batch in (b.slice(at, PAIRS) for b in batches for at in range(0, b.num_rows, PAIRS)):
             ids, gone = [], []
             for b, earlier, later, words in zip(*(c.to_pylist() for c in batch.columns)):
                 removed = repeated_lines(earlier, later, words, min_words)

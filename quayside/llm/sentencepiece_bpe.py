@@ -11,8 +11,7 @@ failed positions keeps the search linear.
 
 Merges never cross a point where two characters meet that no piece contains
 side by side, such as a letter before a space.  Texts are cut there into chunks,
-each distinct chunk of a block of documents is encoded once, and the ids of
-recent chunks are remembered.
+and the ids of recent chunks are remembered while a task runs.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import hash_ranges, rolling_sums, text_blocks
+from quayside.llm.arrays import text_blocks
 from quayside.llm.tables import texts_of
 
 SPACE = "▁"
@@ -35,8 +34,9 @@ SPACE = "▁"
 START = (1 << 31) - 1
 #: Stands for no further match.
 NONE = -1
-#: Most entries of each memory of a Python worker: known pairs, latest and older chunks.
-MEMORY = 500_000
+#: Most known pairs that a Python worker remembers, and most bytes of its latest and of its older chunks.
+PAIRS = 50_000
+CHUNK_BYTES = 1 << 20
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -69,8 +69,13 @@ class BpeModel:
         self._index_matches()
         self.joined = self._joined_bytes()
         self.pairs: dict[int, bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered chunks."""
         self.memory: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.remembered = 0
 
     def _check(self, sp) -> None:
         if len(self.byte_ids) != 256:
@@ -90,6 +95,7 @@ class BpeModel:
         that the piece starts with.
         """
         self.automaton = ahocorasick.Automaton()
+        self.reach = max(map(len, self.ids))
         self.longest: dict[str, int] = {}
         self.shorter: dict[int, int] = {}
         for piece in sorted(self.ids):
@@ -127,7 +133,7 @@ class BpeModel:
         """Whether two pieces stay as they are when their text is merged again."""
         known = self.pairs.get(left << 32 | right)
         if known is None:
-            if len(self.pairs) >= MEMORY:
+            if len(self.pairs) >= PAIRS:
                 self.pairs.clear()
             texts = [self.texts[i] for i in (left, right) if i != START]
             known = self.pairs[left << 32 | right] = self.merge("".join(texts)) == texts
@@ -135,25 +141,26 @@ class BpeModel:
 
     def _search(self, text: str) -> list[int]:
         """Ids of a text whose characters all are pieces."""
-        match, longest, sizes, pairs = self.automaton.longest_prefix, self.longest, self.sizes, self.pairs
-        path, before, at, failed = [], START, 0, 0
-        rest, piece = text, longest[text[: match(text)]]
+        match, longest, sizes, pairs, reach = self.automaton.longest_prefix, self.longest, self.sizes, self.pairs, self.reach
+        path, before, at, failed = [], START, 0, bytearray(len(text) // 8 + 1)
+        # The matcher reads all that it is given, so it gets no more than the longest piece may have.
+        piece = longest[text[: match(text[:reach])]]
         while True:
             while piece != NONE:
                 end = at + sizes[piece]
-                if not failed or not failed >> end & 1:
+                if not failed[end >> 3] >> (end & 7) & 1:
                     fits = pairs.get(before << 32 | piece)
                     if fits or fits is None and self.compatible(before, piece):
                         break
                 piece = self.shorter[piece]
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = path.pop()
                 at -= sizes[piece]
                 piece, before = self.shorter[piece], path[-1] if path else START
                 continue
             path.append(piece)
-            rest = text[end:]
+            rest = text[end : end + reach]
             if not rest:
                 return path
             before, at, piece = piece, end, longest[rest[: match(rest)]]
@@ -173,8 +180,9 @@ class BpeModel:
         packed = self.memory.get(chunk)
         if packed is None:
             packed = self.older.get(chunk) or self._encode_chunk(chunk)
-            if len(self.memory) >= MEMORY:
-                self.older, self.memory = self.memory, {}
+            self.remembered += len(chunk) + len(packed)
+            if self.remembered > CHUNK_BYTES:
+                self.older, self.memory, self.remembered = self.memory, {}, len(chunk) + len(packed)
             self.memory[chunk] = packed
         return packed
 
@@ -191,13 +199,10 @@ class BpeModel:
         cut[offsets[(offsets > 0) & (offsets < len(data))] - 1] = True
         starts = np.concatenate([[0], np.flatnonzero(cut) + 1])
         ends = np.append(starts[1:], len(data))
-        _, first, which = np.unique(
-            hash_ranges(rolling_sums(data), starts, ends), return_index=True, return_inverse=True
-        )
-        known = [self._recall(content[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        recall, latest = self._recall, self.memory.get
+        packed = [latest(chunk) or recall(chunk) for chunk in (content[a:b] for a, b in zip(starts.tolist(), ends.tolist()))]
         bounds = np.searchsorted(starts, offsets).tolist()
-        which = which.tolist()
-        return [begin + b"".join([known[i] for i in which[a:b]]) + end for a, b in zip(bounds, bounds[1:])]
+        return [begin + b"".join(packed[a:b]) + end for a, b in zip(bounds, bounds[1:])]
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; control ids give nothing, bytes that are no UTF-8 give U+FFFD each."""
@@ -231,10 +236,13 @@ def encode_documents(documents: DataFrame, model_path: str, id_col: str = "doc_i
 
     def encode(batches):
         model = _model(content)
-        for block in text_blocks(batches):
-            texts = [t or "" for t in block.rows.column(1).to_pylist()]
-            ids = pa.array(model.encode(texts), pa.binary())
-            yield pa.RecordBatch.from_arrays([block.rows.column(0), ids], ["doc_id", "ids"])
+        try:
+            for block in text_blocks(batches):
+                texts = [t or "" for t in block.rows.column(1).to_pylist()]
+                ids = pa.array(model.encode(texts), pa.binary())
+                yield pa.RecordBatch.from_arrays([block.rows.column(0), ids], ["doc_id", "ids"])
+        finally:
+            model.forget()
 
     rows = texts_of(documents, id_col, text_col)
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")

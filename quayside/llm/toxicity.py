@@ -115,7 +115,7 @@ def fit_nnpu(
 
 def train(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample: int = 6000, n_features: int = 4096,
+    sample: int = 6000,
 ) -> ToxicityModel:
     """Fit on at most about ``sample`` toxic and ``2 * sample`` unlabelled whole texts.
 
@@ -131,7 +131,9 @@ def train(
         return nothing
     prior = min(max(seen["toxic"] / seen["n"], 0.001), 0.9)
     draw = lambda share, salt: F.pmod(F.xxhash64(F.col("doc_id"), F.lit(salt)), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)
-    toxic = rows.join(marks.where("toxic = 1").where(draw(sample / seen["toxic"], 1)).select("doc_id"), "doc_id", "left_semi")
+    # About ``sample`` ids at most, whatever the number of labels: no text moves to find them.
+    chosen = marks.where("toxic = 1").where(draw(sample / seen["toxic"], 1)).select("doc_id")
+    toxic = rows.join(F.broadcast(chosen), "doc_id", "left_semi")
     unlabelled = rows.where(draw(2 * sample / max(rows.count(), 1), 2))
     examples = toxic.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
     examples = examples.persist()
@@ -144,7 +146,7 @@ def train(
         )
         share_toxic, share_other = F.col("toxic") / sizes[True], (F.col("other") + 1) / sizes[False]
         excess = (share_toxic - share_other) / F.sqrt(share_other / sizes[True])
-        best = counts.where(excess >= MIN_EXCESS).orderBy(F.desc(excess), "feature").limit(n_features)
+        best = counts.where(excess >= MIN_EXCESS)
         table = np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
 
         def known(batches):
