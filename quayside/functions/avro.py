@@ -209,10 +209,14 @@ def decode_binary(df: DataFrame, data: str, schema: RecordSchema, prefix: str =
     ok = false and null fields; so does a null payload.
     """
     pos, ok = f"{prefix}end", f"{prefix}ok"
-    original = list(df.columns)
+    kept = list(df.columns)
     df = _stage(df, {pos: "1", ok: f"{q(data)} IS NOT NULL"})
     for i, fld in enumerate(schema.fields):
         out, tag = f"{prefix}{fld.name}", f"{prefix}_f{i}"
+        if i:
+            # A stage of its own for each field keeps the generated methods small enough to be compiled.
+            df = seal(df, [pos, ok, f"{prefix}{schema.fields[i - 1].name}"], keep=kept)
+            kept.append(f"{prefix}{schema.fields[i - 1].name}")
         if not fld.nullable:
             df = _read_value(df, data, pos, ok, fld, out, tag)
             continue
@@ -236,7 +240,7 @@ def decode_binary(df: DataFrame, data: str, schema: RecordSchema, prefix: str =
         df = _stage(df, {ok: f"({q(ok)} AND ({q(tag + '_isnull')} OR {q(tag + '_go')}))"})
     # Null every field of a failed record, so a failure never leaks partial values.
     df = _stage(df, {f"{prefix}{f.name}": f"CASE WHEN {q(ok)} THEN {q(prefix + f.name)} END" for f in schema.fields})
-    return seal(df, [ok, *[f"{prefix}{f.name}" for f in schema.fields], pos], keep=original)
+    return seal(df, [ok, *[f"{prefix}{f.name}" for f in schema.fields], pos], keep=kept)
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ functions of ``(spark, source_dir)`` at the end run a job over the
 
 from __future__ import annotations
 
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from quayside.plans.lake import (
     overwrite_partitions,
     run_warehouse,
 )
-from quayside.session import job_dir, unique_name
+from quayside.session import job_dir, stored, unique_name
 from quayside.sources.tables import BOOKING_COLUMNS, read_bookings, read_in_splits
 
 # The amount a booking must exceed, after rounding, to be copied by the filtered load.
@@ -65,7 +66,7 @@ def changelog_lines(df: DataFrame) -> DataFrame:
 
 def filtered_append_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     warehouse: Warehouse,
     table: str = "bookings_sink",
     amount_above: int = AMOUNT_THRESHOLD,
@@ -83,7 +84,7 @@ def filtered_append_job(
     return name
 
 
-def catalog_insert_job(spark: SparkSession, source: str, warehouse: Warehouse, table: str = "bookings_sink") -> str:
+def catalog_insert_job(spark: SparkSession, source: str | DataFrame, warehouse: Warehouse, table: str = "bookings_sink") -> str:
     """Declare the sink table and fill it with ``INSERT INTO ... SELECT *`` from the source."""
     name = create_table(spark, warehouse, table, BOOKING_COLUMNS)
     view = unique_name("bookings_source")
@@ -96,7 +97,7 @@ def catalog_insert_job(spark: SparkSession, source: str, warehouse: Warehouse, t
 
 
 def partitioned_append_job(
-    spark: SparkSession, source: str, warehouse: Warehouse, grain: str = "day", table: str | None = None
+    spark: SparkSession, source: str | DataFrame, warehouse: Warehouse, grain: str = "day", table: str | None = None
 ) -> str:
     """Append every booking into a table partitioned by the day or month of ``book_date``.
 
@@ -201,6 +202,20 @@ def compact_small_files_job(spark: SparkSession, table: str, partition: str, tar
     return count
 
 
+def source_fanout_job(spark: SparkSession, source: str | DataFrame, warehouse: Warehouse) -> dict[str, str]:
+    """Fill the filtered, the day-partitioned and the catalog table from one read of a source.
+
+    The source, such as a database read, is read once and kept as files, so that
+    all tables show the same state of it even if it changes during the run.
+    """
+    frozen = stored(read_bookings(spark, source), "bookings-source")
+    return {
+        "filtered": filtered_append_job(spark, frozen, warehouse, "bookings_filtered"),
+        "by_day": partitioned_append_job(spark, frozen, warehouse),
+        "catalog": catalog_insert_job(spark, frozen, warehouse, "bookings"),
+    }
+
+
 # ---------------------------------------------------------------------------
 # Runs over a source folder
 
@@ -214,6 +229,14 @@ def bookings_filtered_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def bookings_source_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The filtered, the day-partitioned and the catalog booking table, all filled from one read of the source."""
+    tables = source_fanout_job(spark, spark.read.parquet(bookings_path(source_dir)), run_warehouse(spark, "source_fanout"))
+    columns = [c for c, _ in BOOKING_COLUMNS]
+    parts = [spark.table(table).select(F.lit(target).alias("target"), *columns) for target, table in tables.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def bookings_append_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     """The filtered append run twice into one table: a plain append doubles every row."""
     wh = run_warehouse(spark, "append_rerun")
@@ -321,6 +344,12 @@ BOOKINGS_WITH_MONTH_SQL = f"""
 SELECT *, strftime(book_date, '%Y-%m') AS book_month FROM ({ROUNDED_BOOKINGS_SQL})
 """
 
+SOURCE_FANOUT_SQL = f"""
+SELECT 'filtered' AS target, * FROM ({BOOKINGS_ABOVE_THRESHOLD_SQL})
+UNION ALL SELECT 'by_day', * FROM ({ROUNDED_BOOKINGS_SQL})
+UNION ALL SELECT 'catalog', * FROM ({ROUNDED_BOOKINGS_SQL})
+"""
+
 BOOKINGS_PER_DAY_AND_MONTH_SQL = """
 SELECT book_day, book_month, "rows",
        CASE WHEN book_month IS NOT NULL THEN SUM("rows") OVER (PARTITION BY book_month) END AS month_rows

@@ -1,9 +1,6 @@
 """The keyed booking table in hash ranges that grow with it, and what follows from its versions.
 
-A booking's current row lies in the part that owns its hash.  An upsert rewrites
-only the parts of its keys and splits those that have grown beyond a number of
-rows, so the share of the table that a small batch rewrites falls as the table
-grows.  Every batch leaves a version of its own.  Comparing two versions reads
+An upsert rewrites only the parts of its keys, and every batch leaves a version of its own.  Comparing two versions reads
 only the parts that differ and gives a change log with the old and the new row of
 each booking, which keeps other tables in step: one partitioned by day, one of
 daily revenue, or a copy elsewhere.
@@ -11,15 +8,11 @@ daily revenue, or a copy elsewhere.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.hashing import key_hash
 from quayside.functions.values import wall_clock_date
+from quayside.plans.hash_ranges import ROWS_PER_PART, merge_rows, new_keyed_table, split_parts, with_part
 from quayside.plans.keyed import (
     ALL_VERSIONS_SQL,
     CHANGE_COLUMNS,
@@ -43,72 +36,17 @@ from quayside.sources.tables import BOOKING_COLUMNS, ddl, read_bookings
 
 VALUES = [c for c, _ in BOOKING_COLUMNS]
 CHANGE_SCHEMA = ddl(CHANGE_COLUMNS)
-HASH_BITS = 32
-#: A part is split when it may hold more rows than this.
-ROWS_PER_PART = 5_000_000
-#: Long before that, a part is split when it may hold more than this share of the table, so that a small
-#: batch leaves most files alone; but never for this many rows or fewer.
-SHARE, FEW_ROWS = 1 / 200, 64
 DAY_SCHEMA = f"{CHANGE_SCHEMA}, book_day date"
 NO_DAY = "none"
 
 
-# ---------------------------------------------------------------------------
-# Hash ranges
-
-
-def part_name(bits: int, prefix: int) -> str:
-    """The part of all keys whose hash begins with the ``bits`` bits of ``prefix``."""
-    return f"{bits:02d}-{prefix:08x}"
-
-
-def halves(name: str, times: int) -> list[str]:
-    """The parts that a part becomes when it is halved ``times`` times."""
-    bits, prefix = int(name[:2]), int(name[3:], 16)
-    times = min(times, HASH_BITS - bits)
-    return [part_name(bits + times, (prefix << times) + i) for i in range(1 << times)]
-
-
-def with_part(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add the part of each row's key, among parts that don't overlap.
-
-    Ranges may differ in size: each is listed by the smallest range in use.
-    """
-    ranges = [(int(n[:2]), int(n[3:], 16), n) for n in names]
-    finest = max((bits for bits, _, _ in ranges), default=0)
-    cells = [(cell, n) for bits, prefix, n in ranges for cell in range(prefix << finest - bits, prefix + 1 << finest - bits)]
-    # As an Arrow table it is part of the plan, with a known size.
-    table = rows.sparkSession.createDataFrame(
-        pa.table({"_cell": pa.array([c for c, _ in cells], pa.int64()), PART: pa.array([n for _, n in cells], pa.string())})
-    )
-    return rows.withColumn("_cell", F.shiftrightunsigned(key_hash(KEY), HASH_BITS - finest)).join(table, "_cell").drop("_cell")
-
-
 def new_bookings_table(root: str) -> Version:
-    return new_table(root, CHANGE_SCHEMA, [part_name(0, 0)])
-
-
-def _split(table: Version, incoming: dict[str, int], rows_per_part: int) -> list[str]:
-    """The parts that take the place of those that get ``incoming`` rows."""
-    total = sum(part.rows for part in table.parts.values()) + sum(incoming.values())
-    limit = min(rows_per_part, max(FEW_ROWS, total * SHARE))
-    names = []
-    for name, rows in incoming.items():
-        names += halves(name, math.ceil(math.log2(max(1, (table.parts[name].rows + rows) / limit))))
-    return names
+    return new_keyed_table(root, CHANGE_SCHEMA)
 
 
 def upsert_version(table: Version, changes: DataFrame, batch: int, rows_per_part: int = ROWS_PER_PART) -> Version:
-    """Apply keyed change rows; only parts that own one of their keys are read and written.
-
-    A batch without rows leaves a version with the same files.
-    """
-    spark = changes.sparkSession
-    latest = winners(changes)
-    incoming = {r[PART]: r["count"] for r in with_part(latest, table.parts).groupBy(PART).count().collect()}
-    names = _split(table, incoming, rows_per_part)
-    merged = winners(read_parts(spark, table, incoming).unionByName(latest))
-    return write_parts(spark, table, with_part(merged, names), incoming, batch, kept=names)
+    """Apply keyed change rows; only parts that own one of their keys are read and written."""
+    return merge_rows(table, winners(changes), KEY, winners, batch, rows_per_part)
 
 
 def current_bookings(spark: SparkSession, table: Version) -> DataFrame:
@@ -194,12 +132,12 @@ def undo_batch(table: Version, history: DataFrame, bad_batch: int) -> Version:
     the bad batch win again, and bookings that only it brought disappear.
     """
     spark = history.sparkSession
-    held = stored(with_part(read_parts(spark, table).where(F.col("batch_no") == bad_batch).select(KEY), table.parts), "held-by-batch")
+    held = stored(with_part(read_parts(spark, table).where(F.col("batch_no") == bad_batch).select(KEY), table.parts, KEY), "held-by-batch")
     touched = [r[0] for r in held.select(PART).distinct().collect()]
     others = history.where((F.col("batch_no") != bad_batch) & F.col(KEY).isNotNull()).join(held.select(KEY), KEY, "left_semi")
     staying = read_parts(spark, table, touched).where(F.col("batch_no") != bad_batch)
     rows = staying.unionByName(winners(others))
-    return write_parts(spark, table, with_part(rows, touched), touched, table.label, kept=touched)
+    return write_parts(spark, table, with_part(rows, touched, KEY), touched, table.label, kept=touched)
 
 
 def sync_with_source(table: Version, source: DataFrame, batch: int) -> tuple[Version, DataFrame]:
@@ -213,14 +151,14 @@ def sync_with_source(table: Version, source: DataFrame, batch: int) -> tuple[Ver
     old = read_parts(spark, table).select(KEY, values.alias("old"))
     new = source.where(F.col(KEY).isNotNull()).select(KEY, values.alias("new"))
     differing = old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    differing = stored(with_part(differing, table.parts), "source-differences")
+    differing = stored(with_part(differing, table.parts, KEY), "source-differences")
     incoming = {r[PART]: r["count"] for r in differing.groupBy(PART).count().collect()}
-    names = _split(table, incoming, ROWS_PER_PART)
+    names = split_parts(table, incoming, ROWS_PER_PART)
     staying = read_parts(spark, table, incoming).join(differing.select(KEY), KEY, "left_anti")
     arrived = differing.where("new is not null").select(
         KEY, "new.*", F.lit(batch).alias("batch_no"), F.lit(None).cast("long").alias("change_id")
     )
-    after = write_parts(spark, table, with_part(staying.unionByName(arrived), names), incoming, batch, kept=names)
+    after = write_parts(spark, table, with_part(staying.unionByName(arrived), names, KEY), incoming, batch, kept=names)
     op = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return after, differing.select(
         KEY, op.alias("op"), "new.*", F.col("old.book_date").alias("old_book_date"), F.col("old.total_amount").alias("old_total_amount")

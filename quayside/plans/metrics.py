@@ -88,7 +88,7 @@ def decode_messages(df: DataFrame, schema: RecordSchema = REQUEST_METRIC_SCHEMA)
     enc = encoding_of("attributes") if "encoding" not in df.columns else F.col("encoding")
     df = df.withColumn("_enc", enc)
     df = df.withColumn("_bin", F.when(F.col("_enc") == F.lit(BINARY), F.col("data")))
-    df = df.withColumn("_txt", F.when(F.col("_enc") == F.lit(JSON), F.col("data").cast("string")))
+    df = df.withColumn("_txt", F.when(F.col("_enc") == F.lit(JSON), F.col("data")))
     df = decode_binary(df, "_bin", schema, prefix="_b_")
     df = decode_json(df, "_txt", schema, prefix="_j_")
     is_bin = F.coalesce(F.col("_enc") == F.lit(BINARY), F.lit(False))

@@ -45,15 +45,15 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*out)
 
 
-def read_bookings(spark: SparkSession, path: str, amount_above: int | None = None) -> DataFrame:
-    """Read a stored booking table under the declared booking columns.
+def read_bookings(spark: SparkSession, source: str | DataFrame, amount_above: int | None = None) -> DataFrame:
+    """Read bookings, a stored table's path or rows from any source, under the declared booking columns.
 
     With ``amount_above`` the rows whose rounded amount is not strictly above
     it are dropped.  The raw amount is filtered first with the same bound, a
     superset that the Parquet scan can push down (a value at or below the bound
     never rounds above it), then the exact test runs on the rounded amount.
     """
-    raw = spark.read.parquet(path)
+    raw = spark.read.parquet(source) if isinstance(source, str) else source
     if amount_above is not None:
         raw = raw.where(F.col(f"`{raw.columns[2]}`") > F.lit(amount_above))
     df = conform(raw, BOOKING_COLUMNS)

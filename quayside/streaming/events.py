@@ -7,21 +7,58 @@ counted against it.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql.streaming import StreamingQueryListener
 
 from quayside.functions.formats import event_line
 from quayside.functions.values import millis_to_time
 from quayside.plans.events import DELAY_MS, EVENT_SCHEMA, events_path, read_events
 from quayside.plans.lake import create_table, overwrite_partitions, run_warehouse
 from quayside.session import job_dir, unique_name
-from quayside.streaming.runs import final_event_time, land, land_in_portions, run_until_drained
+from quayside.streaming.runs import final_event_time, instant, land, land_in_portions, run_until_drained
 
 DELAY = f"{DELAY_MS // 1000} seconds"
 PRINTED_SCHEMA = "seq bigint, line string"
 
 
+class BatchReports(StreamingQueryListener):
+    """Spark's own progress reports of one query: a row per micro-batch with its watermark.
+
+    Reports arrive after their batch, on a thread of Spark's; ``rows`` waits for the last one.
+    """
+
+    def __init__(self, name: str):
+        self.name, self.query, self.ended = name, None, threading.Event()
+        self.reports: dict[int, tuple] = {}
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.query = event.id
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.id == self.query and progress.numInputRows:
+            times = progress.eventTime
+            mark = instant(times.get("watermark"))
+            # Before any event time is known, Spark reports the epoch.
+            self.reports[progress.batchId] = (instant(times.get("max")), mark if mark and mark.timestamp() > 0 else None)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.id == self.query:
+            self.ended.set()
+
+    def rows(self) -> list[tuple]:
+        if not self.ended.wait(60):
+            raise RuntimeError(f"no end of stream {self.name} was reported")
+        return [(batch, *times) for batch, times in sorted(self.reports.items())]
+
+
 def read_event_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream event files from a folder under the declared event schema."""
     reader = spark.readStream.schema(EVENT_SCHEMA).format("parquet")
@@ -72,7 +109,7 @@ def event_watermark_print(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(PRINTED_SCHEMA).parquet(f"{run}/sink")
 
 
-def event_final_watermark(spark: SparkSession, source_dir: str, files: int = 4) -> DataFrame:
+def event_final_watermark(spark: SparkSession, source_dir: str, files: int | None = None) -> DataFrame:
     """Greatest event time and the watermark once the event feed, landed as several files, is drained."""
     run = job_dir(spark, "event_final_watermark")
     land(read_events(spark, events_path(source_dir)), f"{run}/landing", ["seq"], files)
@@ -82,39 +119,41 @@ def event_final_watermark(spark: SparkSession, source_dir: str, files: int = 4)
     return spark.createDataFrame([(top, mark)], "max_event_time timestamp, watermark timestamp")
 
 
-def event_watermark_trace(spark: SparkSession, source_dir: str, files: int = 8) -> DataFrame:
-    """Per micro-batch: rows, rows behind the watermark in force, greatest event time, watermark.
+def trace_watermarks(stream: DataFrame, batches: str, checkpoint: str, name: str) -> DataFrame:
+    """Run a stream with a watermark on ``event_time`` and report each micro-batch.
 
-    Each batch's rows are stored under its batch id (a replayed batch
-    replaces its own partition).  The watermark in force during a batch is
-    the greatest event time of all earlier batches less the delay, which is
-    how Spark advances it; it is computed from the stored batches.
+    Returns the batch's number of rows, how many of them were behind the watermark in
+    force, the greatest event time and that watermark, as Spark reported it.  Rows are
+    kept in the table ``batches``, partitioned by ``batch_id``.
     """
-    run = job_dir(spark, "event_watermark_trace")
-    wh = run_warehouse(spark, "event_trace")
-    trace = create_table(
-        spark, wh, "event_batches", (("seq", "bigint"), ("event_time", "timestamp"), ("batch_id", "bigint")), ["batch_id"]
-    )
-    land(read_events(spark, events_path(source_dir)), f"{run}/landing", ["seq"], files)
-    stream = with_watermark(read_event_stream(spark, f"{run}/landing", max_files=1)).select("seq", "event_time")
+    spark = stream.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), trace)
-
-    run_until_drained(
-        stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{run}/checkpoint").queryName(unique_name("event_trace"))
-    )
-    per_batch = spark.table(trace).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("max_event_time")
-    )
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.withColumn("watermark", F.max("max_event_time").over(earlier) - F.expr(f"INTERVAL {DELAY_MS} MILLISECONDS"))
-    late = spark.table(trace).join(marks.select("batch_id", "watermark"), "batch_id")
-    late_counts = late.groupBy("batch_id").agg(F.count(F.when(F.col("event_time") < F.col("watermark"), 1)).alias("late_rows"))
-    return marks.join(late_counts, "batch_id").select("batch_id", "rows", "late_rows", "max_event_time", "watermark")
+        overwrite_partitions(batch.sparkSession, batch.select("seq", "event_time", F.lit(batch_id).cast("long").alias("batch_id")), batches)
+
+    listener = BatchReports(name)
+    spark.streams.addListener(listener)
+    try:
+        run_until_drained(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).queryName(name))
+        reports = spark.createDataFrame(listener.rows(), "batch_id long, max_event_time timestamp, watermark timestamp")
+    finally:
+        spark.streams.removeListener(listener)
+    late = F.count(F.when(F.col("event_time") < F.col("watermark"), 1))
+    counts = spark.table(batches).join(F.broadcast(reports), "batch_id").groupBy("batch_id", "max_event_time", "watermark")
+    return counts.agg(F.count("*").alias("rows"), late.alias("late_rows")).select("batch_id", "rows", "late_rows", "max_event_time", "watermark")
+
+
+def event_watermark_trace(spark: SparkSession, source_dir: str, files: int | None = None) -> DataFrame:
+    """Per micro-batch of the event feed: rows, rows behind the watermark in force, greatest event time, watermark."""
+    run = job_dir(spark, "event_watermark_trace")
+    columns = (("seq", "bigint"), ("event_time", "timestamp"), ("batch_id", "bigint"))
+    batches = create_table(spark, run_warehouse(spark, "event_trace"), "event_batches", columns, ["batch_id"])
+    land(read_events(spark, events_path(source_dir)), f"{run}/landing", ["seq"], files)
+    stream = with_watermark(read_event_stream(spark, f"{run}/landing", max_files=1))
+    return trace_watermarks(stream, batches, f"{run}/checkpoint", unique_name("event_trace"))
 
 
-def event_stream_restart(spark: SparkSession, source_dir: str, portions: int = 2, files_per_portion: int = 2) -> DataFrame:
+def event_stream_restart(spark: SparkSession, source_dir: str, portions: int = 2, files_per_portion: int | None = None) -> DataFrame:
     """The watermarked print stream stopped after the first landed portion and restarted from its checkpoint."""
     run = job_dir(spark, "event_stream_restart")
     events = read_events(spark, events_path(source_dir))

@@ -1,6 +1,6 @@
 """Checkpointed ingest of the request-metric message stream.
 
-Messages land as files.  A stream takes at most a bounded number of files per
+A stream of messages, from any source, takes in at most a bounded amount per
 micro-batch (the intake bound), decodes each payload by its encoding
 attribute and hands every micro-batch to ``foreachBatch``, which writes
 decoded records, quarantined messages and printed lines into tables
@@ -20,15 +20,17 @@ from quayside.functions.formats import row_line
 from quayside.functions.hashing import equal_bucket_lo, key_hash
 from quayside.functions.values import digits_order_key, utc_date
 from quayside.operators.latest import latest_per_key
+from quayside.operators.parallelism import spread
 from quayside.plans.lake import Warehouse, create_table, drop_partitions, overwrite_partitions, run_warehouse
 from quayside.plans.metrics import FIELDS, LATE_BOUND, decode_messages, messages_path, with_event_time
 from quayside.session import job_dir, unique_name
 from quayside.sources.messages import MESSAGE_SCHEMA, normalise, read_message_stream, read_messages
+from quayside.sources.streams import stream_table
 from quayside.streaming.runs import land, land_in_portions, run_until_drained
 
 REASON_EVENT_TIME = "event_time"
-# Messages land in this many files unless a job says otherwise.
-LANDING_FILES = 16
+# What one micro-batch takes in unless a job says otherwise.
+MAX_BYTES = 16 << 30
 
 RECORD_COLUMNS = (
     ("message_id", "string"),
@@ -58,12 +60,12 @@ FLIGHT_COLUMNS = (
 )
 
 
-def land_messages(spark: SparkSession, source_dir: str, landing: str, files: int = LANDING_FILES) -> None:
+def land_messages(spark: SparkSession, source_dir: str, landing: str, files: int | None = None) -> None:
     """Land the stored messages, unchanged, as files in publish-time order."""
     land(read_messages(spark, messages_path(source_dir)), landing, ["publish_time"], files)
 
 
-def _portions(spark: SparkSession, source_dir: str, landing: str, portions: int, files: int):
+def _portions(spark: SparkSession, source_dir: str, landing: str, portions: int, files: int | None = None):
     msgs = read_messages(spark, messages_path(source_dir))
     return land_in_portions(msgs, landing, F.unix_micros("publish_time"), portions, files)
 
@@ -91,7 +93,7 @@ def ingest_batch(tables: IngestTables):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_messages(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        decoded = decode_messages(spread(batch)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             good = decoded.where(F.col("ok"))
             overwrite_partitions(spark, good.select(*[c for c, _ in RECORD_COLUMNS]), tables.records)
@@ -109,13 +111,18 @@ def ingest_batch(tables: IngestTables):
     return write
 
 
-def decode_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    return normalise(read_message_stream(spark, landing, max_files_per_trigger=max_files))
+def decode_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """Messages of a landing folder, or of any stream with the columns of stored messages."""
+    return normalise(read_message_stream(spark, source, max_files_per_trigger=max_files) if isinstance(source, str) else source)
 
 
-def run_ingest(spark: SparkSession, landing: str, run: str, tables: IngestTables, name: str, max_files: int | None) -> None:
+def stored_messages(spark: SparkSession, source_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+    return stream_table(spark, source_dir, "metric_messages", MESSAGE_SCHEMA, max_bytes)
+
+
+def run_ingest(spark: SparkSession, source: str | DataFrame, run: str, tables: IngestTables, name: str, max_files: int | None = None) -> None:
     writer = (
-        decode_stream(spark, landing, max_files)
+        decode_stream(spark, source, max_files)
         .writeStream.foreachBatch(ingest_batch(tables))
         .option("checkpointLocation", f"{run}/checkpoint")
         .queryName(name)
@@ -125,7 +132,7 @@ def run_ingest(spark: SparkSession, landing: str, run: str, tables: IngestTables
 
 def start_ingest(
     spark: SparkSession,
-    landing: str,
+    source: str | DataFrame,
     checkpoint: str,
     tables: IngestTables,
     name: str,
@@ -139,7 +146,7 @@ def start_ingest(
     running ``StreamingQuery``.
     """
     return (
-        decode_stream(spark, landing, max_files)
+        decode_stream(spark, source, max_files)
         .writeStream.foreachBatch(ingest_batch(tables))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
@@ -152,20 +159,19 @@ def ingested_records(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return spark.table(tables.records).select("message_id", *FIELDS)
 
 
-def metric_stream_print(spark: SparkSession, source_dir: str, max_files: int = 8) -> DataFrame:
-    """Decoded records of the message stream, ingested with a checkpoint and at most ``max_files`` files per batch."""
+def metric_stream_print(spark: SparkSession, source_dir: str, max_bytes: int = MAX_BYTES, name: str = "metric_ingest") -> DataFrame:
+    """Decoded records of the message stream, ingested with a checkpoint and at most ``max_bytes`` per batch."""
     run = job_dir(spark, "metric_stream_print")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_stream_print"))
-    land_messages(spark, source_dir, f"{run}/landing")
-    run_ingest(spark, f"{run}/landing", run, tables, "metric_ingest", max_files)
+    run_ingest(spark, stored_messages(spark, source_dir, max_bytes), run, tables, name)
     return ingested_records(spark, tables)
 
 
-def metric_rate_limited_ingest(spark: SparkSession, source_dir: str, max_files: int = 4, files: int = 16) -> DataFrame:
-    """A backlog of ``files`` landed files ingested at most ``max_files`` per micro-batch."""
+def metric_rate_limited_ingest(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
+    """A backlog of landed files, as many as the messages need, ingested at most ``max_files`` per micro-batch."""
     run = job_dir(spark, "metric_rate_limited_ingest")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_rate_limited"))
-    land_messages(spark, source_dir, f"{run}/landing", files)
+    land_messages(spark, source_dir, f"{run}/landing")
     run_ingest(spark, f"{run}/landing", run, tables, unique_name("metric_backlog"), max_files)
     return ingested_records(spark, tables)
 
@@ -175,16 +181,15 @@ def metric_stream_restart(spark: SparkSession, source_dir: str, portions: int =
     run = job_dir(spark, "metric_stream_restart")
     tables = create_ingest_tables(spark, run_warehouse(spark, "metric_stream_restart"))
     name = unique_name("metric_restart")
-    for _ in _portions(spark, source_dir, f"{run}/landing", portions, 4):
+    for _ in _portions(spark, source_dir, f"{run}/landing", portions):
         run_ingest(spark, f"{run}/landing", run, tables, name, 2)
     return ingested_records(spark, tables)
 
 
 def message_landing_read(spark: SparkSession, source_dir: str, parallelism: int = 5) -> DataFrame:
-    """Landed messages read as a stream by ``parallelism`` tasks and normalised to id, time, encoding, payload."""
+    """Stored messages read as a stream by ``parallelism`` tasks and normalised to id, time, encoding, payload."""
     run = job_dir(spark, "message_landing_read")
-    land_messages(spark, source_dir, f"{run}/landing")
-    stream = normalise(read_message_stream(spark, f"{run}/landing"), parallelism=parallelism)
+    stream = normalise(stored_messages(spark, source_dir), parallelism=parallelism)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", f"{run}/sink")
@@ -199,7 +204,7 @@ def metric_raw_landing_ingest(spark: SparkSession, source_dir: str, portions: in
     """Raw messages copied, before decoding, into a file table partitioned by UTC publish day, across a restart."""
     run = job_dir(spark, "metric_raw_landing_ingest")
     name = "raw_landing"
-    for _ in _portions(spark, source_dir, f"{run}/landing", portions, 4):
+    for _ in _portions(spark, source_dir, f"{run}/landing", portions):
         stream = read_message_stream(spark, f"{run}/landing").withColumn("publish_day", utc_date("publish_time"))
         writer = (
             stream.writeStream.format("parquet")
@@ -286,21 +291,22 @@ def compact_flights(spark: SparkSession, tables: FlightTables) -> list[int]:
     return pending
 
 
-def flight_upsert_writer(spark: SparkSession, landing: str, checkpoint: str, tables: FlightTables, name: str, max_files: int | None = None):
-    """The per-flight upsert of a message folder, ready to start with any trigger.
+def flight_upsert_writer(
+    spark: SparkSession, source: str | DataFrame, checkpoint: str, tables: FlightTables, name: str, max_files: int | None = None
+):
+    """The per-flight upsert of a message folder or stream, ready to start with any trigger.
 
     Started again with the same name, checkpoint and tables, it goes on after
     the last finished batch, so a stop loses and repeats nothing.
     """
-    stream = with_event_time(decode_messages(decode_stream(spark, landing, max_files))).withWatermark("event_time", LATE_BOUND)
+    stream = with_event_time(decode_messages(decode_stream(spark, source, max_files))).withWatermark("event_time", LATE_BOUND)
     return stream.writeStream.foreachBatch(flight_batch(tables)).option("checkpointLocation", checkpoint).queryName(name)
 
 
-def run_flight_upsert(spark: SparkSession, source_dir: str, job: str, max_files: int = 8) -> FlightTables:
+def run_flight_upsert(spark: SparkSession, source_dir: str, job: str, name: str = "flight_upsert") -> FlightTables:
     run = job_dir(spark, job)
     tables = create_flight_tables(spark, run_warehouse(spark, job))
-    land_messages(spark, source_dir, f"{run}/landing")
-    run_until_drained(flight_upsert_writer(spark, f"{run}/landing", f"{run}/checkpoint", tables, "flight_upsert", max_files))
+    run_until_drained(flight_upsert_writer(spark, stored_messages(spark, source_dir), f"{run}/checkpoint", tables, name))
     return tables
 
 
@@ -308,7 +314,7 @@ def metric_upsert_restart(spark: SparkSession, source_dir: str, portions: int =
     """The per-flight upsert stopped after the first landed portion and resumed from its checkpoint."""
     run = job_dir(spark, "metric_upsert_restart")
     tables = create_flight_tables(spark, run_warehouse(spark, "metric_upsert_restart"))
-    for _ in _portions(spark, source_dir, f"{run}/landing", portions, 4):
+    for _ in _portions(spark, source_dir, f"{run}/landing", portions):
         run_until_drained(flight_upsert_writer(spark, f"{run}/landing", f"{run}/checkpoint", tables, "flight_upsert_restart"))
     return flight_view(spark, tables).select("flight_id", "request_id", "status", "created_at", "event_time")
 

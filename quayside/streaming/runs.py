@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Rows of a landed file, unless the number of files is given.
+ROWS_PER_FILE = 1_000_000
+
+
 def portion_of(df: DataFrame, position: Column, portions: int) -> Column:
     """Portion number (0 to portions-1) by equal ranges of a numeric arrival position."""
     stats = df.agg(F.min(position).alias("lo"), F.max(position).alias("hi")).first()
@@ -26,13 +30,17 @@ def portion_of(df: DataFrame, position: Column, portions: int) -> Column:
     return F.least(F.floor((position - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(portions - 1))
 
 
-def land(df: DataFrame, landing: str, order: list[str | Column], files: int) -> None:
-    """Append rows to a landing folder as ``files`` files, each holding a range of arrival order."""
+def land(df: DataFrame, landing: str, order: list[str | Column], files: int | None = None) -> None:
+    """Append rows to a landing folder as ``files`` files, each holding a range of arrival order.
+
+    By default the number of files follows that of the rows.
+    """
+    files = files or math.ceil(df.count() / ROWS_PER_FILE)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     df.repartitionByRange(max(1, files), *cols).sortWithinPartitions(*cols).write.mode("append").parquet(landing)
 
 
-def land_in_portions(df: DataFrame, landing: str, position: Column, portions: int, files_per_portion: int):
+def land_in_portions(df: DataFrame, landing: str, position: Column, portions: int, files_per_portion: int | None = None):
     """Yield after landing each of ``portions`` consecutive arrival ranges (for stop-and-restart runs)."""
     part = portion_of(df, position, portions)
     tagged = df.withColumn("_portion", part)
@@ -51,7 +59,7 @@ def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def _instant(text: str | None) -> dt.datetime | None:
+def instant(text: str | None) -> dt.datetime | None:
     if not text:
         return None
     return dt.datetime.strptime(text.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
@@ -71,9 +79,9 @@ def final_event_time(query: StreamingQuery, delay_ms: int) -> tuple[dt.datetime
         et = p.eventTime or {}
         seen = []
         if et.get("max"):
-            seen.append(_instant(et["max"]))
-        if et.get("watermark") and _instant(et["watermark"]) > epoch:
-            seen.append(_instant(et["watermark"]) + delay)
+            seen.append(instant(et["max"]))
+        if et.get("watermark") and instant(et["watermark"]) > epoch:
+            seen.append(instant(et["watermark"]) + delay)
         for t in seen:
             best = t if best is None or t > best else best
     if best is None:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["bookings", "booking_changes", "metric_messages", "metric_archive", "schema_registry", "event_feed"]
+TABLES = ["bookings", "booking_changes", "metric_messages", "metric_archive", "metric_log", "schema_registry", "event_feed"]
 
 
 def norm(v):

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,20 @@ def test_trace_watermarks_follow_earlier_batches(spark, data_root):
     assert sum(r.rows for r in trace) == 600
 
 
+def test_traced_watermarks_of_the_five_events(spark):
+    """One event per batch: the fourth is the only one behind the watermark that the batches before it left."""
+    from quayside.plans.lake import create_table, run_warehouse
+
+    run = job_dir(spark, "five_traced")
+    for event in FIVE:
+        ev.land(spark.createDataFrame([event], "seq bigint, id string, value int, ts_ms bigint"), f"{run}/landing", ["seq"], 1)
+    batches = create_table(spark, run_warehouse(spark, "five"), "b", (("seq", "bigint"), ("event_time", "timestamp"), ("batch_id", "bigint")), ["batch_id"])
+    stream = ev.with_watermark(ev.read_event_stream(spark, f"{run}/landing", max_files=1))
+    trace = sorted(ev.trace_watermarks(stream, batches, f"{run}/checkpoint", unique_name("five")).collect())
+    marks = [r.watermark and round(r.watermark.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - T for r in trace]
+    assert [r.late_rows for r in trace] == [0, 0, 0, 1, 0] and marks == [None, -8000, -3000, -3000, -3000]
+
+
 def test_message_ingest_equals_batch_decode_across_restart(spark, data_root):
     source = f"{data_root}/odd"
     batch = metrics.decoded_records(metrics.decoded_messages(spark, metrics.messages_path(source)))
@@ -119,3 +134,32 @@ def test_flight_upsert_resumes_after_a_stop(spark, data_root):
     source = f"{data_root}/sf0.001"
     resumed, straight = messages.metric_upsert_restart(spark, source), messages.metric_stream_upsert(spark, source)
     assert sorted(resumed.collect(), key=str) == sorted(straight.collect(), key=str)
+
+
+def test_quarantine_replay(spark, data_root):
+    """The replay is checked against plain-Python readers; it leaves newer records alone and can be repeated."""
+    from avro_plain import METRIC_FIELDS, Bad, read_binary, read_json
+
+    from quayside.streaming import replay
+
+    tables = ms.run_flight_upsert(spark, f"{data_root}/odd", "replay")
+    failed = {r.message_id: bytes(r.data) for r in spark.table(tables.quarantine).where("reason <> 'event_time'").collect()}
+    want = {}
+    for key, data in failed.items():
+        try:
+            record = json.loads(data, object_pairs_hook=lambda pairs: dict(reversed(pairs)))
+            made = record.get("created_at")
+            read_json(json.dumps({**record, "created_at": {"string": made} if isinstance(made, str) else made}), METRIC_FIELDS)
+            want[key] = ("JSON", record["status"])
+        except (Bad, ValueError, AttributeError, TypeError):
+            try:
+                want[key] = ("BINARY", read_binary(data, METRIC_FIELDS)["status"])
+            except Bad:
+                pass
+    recovered = replay.replay_quarantine(spark, tables)
+    assert {r.message_id: (r.encoding, r.status) for r in recovered.collect()} == want and {e for e, _ in want.values()} == {"JSON", "BINARY"}
+    view = sorted(ms.flight_view(spark, tables).collect(), key=str)
+    replay.replay_quarantine(spark, tables)
+    assert sorted(ms.flight_view(spark, tables).collect(), key=str) == view
+    left = {r.message_id for r in replay.still_quarantined(spark, tables, recovered).where("reason <> 'event_time'").collect()}
+    assert left == failed.keys() - want.keys()
