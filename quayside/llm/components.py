@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs the neighbours of a node on the smallest of them, first
     the larger ones and then the others, until every node hangs on the smallest
     member of its component.  The number of rounds grows with the logarithm of
-    the longest path.  Minima are aggregated before the shuffle and joined
-    back, so a node with very many links is no single task's work.
+    the longest path.  Minima are aggregated before the shuffle and written before
+    they are joined back, so that Spark can split the join at a node with very many links.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(), "links"
@@ -23,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        least = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("least"))
+        least = stored(both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("least")), "least-neighbours")
         larger = both.where("u > v").join(least, "v").select(F.col("u").alias("v"), F.col("least").alias("u"))
-        larger = larger.where("v <> u").distinct()
-        least = larger.groupBy("v").agg(F.min("u").alias("least"))
+        larger = stored(larger.where("v <> u").distinct(), "larger-neighbours")
+        least = stored(larger.groupBy("v").agg(F.min("u").alias("least")), "least-neighbours")
         smaller = larger.join(least, "v").where("u <> least").select(F.col("u").alias("v"), F.col("least").alias("u"))
         edges = stored(smaller.union(least.select("v", F.col("least").alias("u"))).distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()

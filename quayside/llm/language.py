@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import hash_ranges, letter_words, lookup, rolling_sums, text_blocks
@@ -60,14 +60,13 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndar
 
 def train(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    documents_per_language: int = 2000, words_per_language: int = 20_000,
+    documents_per_language: int = 2000,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled documents.
 
     Training reads a sample of about ``documents_per_language`` whole documents
-    of each language and keeps the ``words_per_language`` most frequent words
-    of each, which bounds the size of the model.  Rows without a text or a
-    language teach nothing.
+    of each language, which bounds the size of the model.  Rows without a text or
+    a language teach nothing.
     """
     rows = documents.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -80,9 +79,7 @@ def train(
     counted = sample.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     languages = sorted(sizes)
     words: dict[str, np.ndarray] = {}
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counted.withColumn("place", place).where(F.col("place") <= words_per_language)
-    for language, word, n in top.select("lang", "word", "n").toPandas().itertuples(index=False):
+    for language, word, n in counted.select("lang", "word", "n").toPandas().itertuples(index=False):
         words.setdefault(word, np.zeros(len(languages)))[languages.index(language)] = n
     if not words:
         return LanguageModel([], [])

@@ -159,8 +159,9 @@ def remove_repeated_lines(
 
     A line goes if it stands in a block of neighbouring lines with at least
     ``min_words`` words that an earlier document has too.  The document with the
-    smaller id is the earlier one, so the first copy of a text always stays.  Repeats inside one document stay too.  A null text
-    stays null; a document that is an exact copy ends with an empty text.
+    smaller id is the earlier one, so the first copy of a text always stays.
+    Repeats inside one document stay too.  A null text stays null; a document that
+    is an exact copy ends with an empty text.
     """
     rows = texts_of(documents, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -169,6 +170,8 @@ def remove_repeated_lines(
     ), "lines")
     held = described.select("doc_id", F.explode("runs").alias("run"))
     shared = held.groupBy("run").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("run", "a")
+    # Written first, so that Spark can split the join at a run that very many documents have.
+    shared = stored(shared, "shared-runs")
     pairs = held.join(shared, "run").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
     def align(batches):

@@ -200,6 +200,8 @@ def _links(sets: DataFrame) -> DataFrame:
     ends = tokens.groupBy("token").agg(
         F.max(F.struct("typical", "gid", "n", "doc_id")).alias("hi"), F.min(F.struct("gid", "typical", "n", "doc_id")).alias("lo"), F.count("*").alias("groups")
     ).where("groups > 1").select("token", F.explode(F.array("hi", F.struct("lo.typical", "lo.gid", "lo.n", "lo.doc_id"))).alias("end"))
+    # Written first, so that Spark can split the join at a shingle that very many groups have.
+    ends = stored(ends, "shingle-ends")
     near = tokens.join(ends, "token").where((F.col("end.doc_id") != F.col("doc_id")) & _similar_sizes("", "end."))
     pairs = near.select(F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b"))
     inside = members.join(groups.where("rep <> last"), ["gid", "n"]).where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
