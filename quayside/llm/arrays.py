@@ -44,15 +44,20 @@ class Spans(NamedTuple):
 
 
 def text_blocks(batches, column: int = 1, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut Arrow batches into blocks of whole documents; null texts count as empty."""
+    """Cut Arrow batches into blocks of whole documents; null texts count as empty.
+
+    After each batch Arrow gives the memory that it no longer uses back to the
+    system, since Python workers live on from task to task.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = batch.column(column).cast(pa.large_string())
+        texts = batch.column(column)
         if texts.null_count:
             texts = texts.fill_null("")
+        size = np.int64 if pa.types.is_large_string(texts.type) else np.int32
         _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        offsets = np.frombuffer(offsets, size)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         row = 0
         while row < len(texts):
@@ -60,6 +65,8 @@ def text_blocks(batches, column: int = 1, limit: int = BLOCK_BYTES) -> Iterator[
             own = offsets[row : end + 1]
             yield TextBlock(batch.slice(row, end - row), data[own[0] : own[-1]], own - own[0])
             row = end
+        del batch, texts, data
+        pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:

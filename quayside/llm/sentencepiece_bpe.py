@@ -36,7 +36,7 @@ START = (1 << 31) - 1
 NONE = -1
 #: Most known pairs that a Python worker remembers, and most bytes of its latest and of its older chunks.
 PAIRS = 50_000
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 3 << 20
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -225,24 +225,32 @@ def _model(content: bytes) -> BpeModel:
     return _loaded[content]
 
 
+def _encoded(batches, model: BpeModel):
+    """Ids and packed token ids of documents, block by block."""
+    try:
+        for block in text_blocks(batches):
+            texts = [t or "" for t in block.rows.column(1).to_pylist()]
+            yield block.rows.column(0), model.encode(texts)
+    finally:
+        model.forget()
+
+
+def _read(model_path: str) -> bytes:
+    with open(model_path, "rb") as f:
+        return f.read()
+
+
 def encode_documents(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (packed little-endian 32-bit integers) of every whole text.
 
     A null or empty text has just the begin and the end id.  The model file is
     read where the job is defined and travels with it (it has a fixed size).
     """
-    with open(model_path, "rb") as f:
-        content = f.read()
+    content = _read(model_path)
 
     def encode(batches):
-        model = _model(content)
-        try:
-            for block in text_blocks(batches):
-                texts = [t or "" for t in block.rows.column(1).to_pylist()]
-                ids = pa.array(model.encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([block.rows.column(0), ids], ["doc_id", "ids"])
-        finally:
-            model.forget()
+        for doc_ids, ids in _encoded(batches, _model(content)):
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = texts_of(documents, id_col, text_col)
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
@@ -250,8 +258,7 @@ def encode_documents(documents: DataFrame, model_path: str, id_col: str = "doc_i
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Adds ``decoded``, the text of ``ids``, to the rows of ``encode_documents``."""
-    with open(model_path, "rb") as f:
-        content = f.read()
+    content = _read(model_path)
 
     def decode(batches):
         model = _model(content)
@@ -266,10 +273,23 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(decode, f"doc_id {kind}, ids binary, decoded string")
 
 
+def encode_and_decode(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode_documents`` followed by ``decode_documents``, in one pass through one Python worker per task."""
+    content = _read(model_path)
+
+    def both(batches):
+        model = _model(content)
+        for doc_ids, ids in _encoded(batches, model):
+            texts = pa.array([model.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), texts], ["doc_id", "ids", "decoded"])
+
+    rows = texts_of(documents, id_col, text_col)
+    return rows.mapInArrow(both, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")
+
+
 def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
     """Number of ids and digests of the ids and of the text decoded from them."""
-    both = decode_documents(encode_documents(documents, model_path), model_path)
-    return both.select(
+    return encode_and_decode(documents, model_path).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
