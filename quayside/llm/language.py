@@ -60,7 +60,7 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndar
 
 def train(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    documents_per_language: int = 2000,
+    documents_per_language: int = 1000,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled documents.
 
