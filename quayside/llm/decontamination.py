@@ -173,8 +173,8 @@ def _multiply(batches, terms, start):
     yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
 
-def latent_items(rows: DataFrame, pieces: list[Piece], sample: int) -> Items:
-    """Latent space and vectors for one group of pieces."""
+def latent_items(rows: DataFrame, pieces: list[Piece]) -> Items:
+    """Latent space, fitted on all passages, and vectors for one group of pieces."""
     terms = np.unique(np.concatenate([piece.part for piece in pieces]))
     phrases = phrases_of(pieces)
     counted = rows.mapInArrow(lambda b: _count_terms(b, terms, phrases), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
@@ -192,11 +192,12 @@ def latent_items(rows: DataFrame, pieces: list[Piece], sample: int) -> Items:
         np.add.at(own[:, i], np.searchsorted(terms, piece.part), 1)
     own *= weight[:, None]
     start = np.hstack([own, np.random.default_rng(0).normal(size=(len(terms), EXTRA))])
-    scaled = (start * weight[:, None]).astype(np.float32)
-    # The space may be fitted on a sample of documents; the search below covers all of them.
-    some = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1.0, sample / max(rows.count(), 1))))
-    parts = some.mapInArrow(lambda b: _multiply(b, terms, scaled), "part binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
-    product = parts.treeReduce(np.add).reshape(start.shape) * weight[:, None]
+    # Words without weight would only add zeros.
+    useful = weight > 0
+    known, scaled = terms[useful], (start * weight[:, None])[useful].astype(np.float32)
+    parts = rows.mapInArrow(lambda b: _multiply(b, known, scaled), "part binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
+    product = np.zeros(start.shape)
+    product[useful] = parts.treeReduce(np.add).reshape(scaled.shape) * weight[useful, None]
     # Rayleigh-Ritz in spirit: the items' own directions stay exact, the strongest others complete them.
     exact, _ = np.linalg.qr(own)
     rest = product - exact @ (exact.T @ product)
@@ -205,10 +206,7 @@ def latent_items(rows: DataFrame, pieces: list[Piece], sample: int) -> Items:
     latent = own.T @ basis
     norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     latent /= norms[:, None]
-    useful = weight > 0
-    return Items(
-        pieces, latent.astype(np.float32), norms.astype(np.float32), terms[useful], (basis * weight[:, None])[useful].astype(np.float32)
-    )
+    return Items(pieces, latent.astype(np.float32), norms.astype(np.float32), known, (basis * weight[:, None])[useful].astype(np.float32))
 
 
 def _search(block, items: Items, best: dict[tuple[int, int], tuple[float, float]]) -> None:
@@ -238,20 +236,20 @@ def _search(block, items: Items, best: dict[tuple[int, int], tuple[float, float]
 
 def find_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", sample: int = 20_000,
+    item_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """One row per document and benchmark item in it: ``doc_id``, ``item_id``, ``common`` (share of the item's words) and ``cosine``.
 
     The benchmark is the query set and must fit in memory; it is searched for
     in groups of ``GROUP`` pieces, and ``cosine`` is that of an item's closest piece.  Null or wordless documents and items match
-    nothing.  ``sample`` bounds the documents that the latent space is fitted on.
+    nothing.
     """
     rows = texts_of(documents, id_col, text_col).where("text is not null")
     kind = rows.schema["doc_id"].dataType.simpleString()
     own = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").collect()
     items = sorted((r["item"], r["text"]) for r in own if len(_hashes(r["text"])))
     pieces = [piece for number, (_, text) in enumerate(items) for piece in pieces_of(number, text)]
-    groups = [latent_items(rows, pieces[k : k + GROUP], sample) for k in range(0, len(pieces), GROUP)]
+    groups = [latent_items(rows, pieces[k : k + GROUP]) for k in range(0, len(pieces), GROUP)]
     shared = documents.sparkSession.sparkContext.broadcast((groups, [item for item, _ in items]))
 
     def search(batches):

@@ -56,3 +56,15 @@ def test_benchmark_items_copied_and_reworded(spark, odd_texts):
     assert found == {(0, 3), (1, 5)}
     assert decontamination.find_benchmark_items(documents, benchmark.where("item_id >= 98")).count() == 0
     assert decontamination.find_benchmark_items(documents.where("doc_id < 0"), benchmark).count() == 0
+
+
+def test_latent_space_comes_from_all_documents(spark):
+    """Other ids for the same 25,000 made-up texts change nothing, so no text was left out by its id."""
+    texts = F.concat_ws(" ", *[F.concat(F.lit(f"w{n}x"), F.col("doc_id") % n) for n in (7, 11, 13, 17, 19, 23)])
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id")).withColumn("text", texts)
+    item = " ".join(f"w{n}x{k}" for n in (7, 11, 13, 17, 19, 23) for k in range(7))
+    spaces = []
+    for shift in (0, 10**6):
+        basis = decontamination.latent_items(rows.withColumn("doc_id", F.col("doc_id") + shift), decontamination.pieces_of(0, item)).basis
+        spaces.append(basis @ basis.T)
+    assert abs(spaces[0] - spaces[1]).max() < 1e-3 * abs(spaces[0]).max()
