@@ -6,6 +6,8 @@ from quayside.functions.hashing import HASH_SPACE
 from quayside.operators.arrival import arrival_blocks, prior_max
 from quayside.operators.buckets import Bucket, plan_merges, plan_splits
 from quayside.operators.latest import latest_per_key, newest_first
+from quayside.operators.parallelism import spread
+from quayside.session import scoped_conf
 
 
 def test_prior_max_matches_brute_force_across_blocks(spark):
@@ -75,3 +77,12 @@ def test_plan_merges_merges_siblings_only():
     assert sum(b.rows for b in merged) == sum(b.rows for b in current)
     for b in merged:
         assert b.lo % b.width == 0
+
+
+def test_spread_deals_out_the_rows_of_one_row_group(spark, tmp_path):
+    spark.range(80_000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        stored = spark.read.parquet(f"{tmp_path}/rows")
+        assert stored.rdd.getNumPartitions() >= 4
+        sizes = spread(stored, 4).rdd.glom().map(len).collect()
+    assert sum(sizes) == 80_000 and max(sizes) <= 20_000
