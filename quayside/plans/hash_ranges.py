@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.hashing import key_hash
 from quayside.plans.versions import PART, Version, new_table, read_parts, write_parts
+from quayside.session import stored
 
 HASH_BITS = 32
 #: A part is split when it may hold more rows than this.
@@ -24,6 +25,8 @@ ROWS_PER_PART = 5_000_000
 #: Long before that, a part is split when it may hold more than this share of the table, so that a small
 #: batch leaves most files alone; but never for this many rows or fewer.
 SHARE, FEW_ROWS = 1 / 200, 64
+#: Up to so many keys are sent to every executor, so that the table needn't be shuffled to find their rows.
+SENT_KEYS = 4_000_000
 
 
 def part_name(bits: int, prefix: int) -> str:
@@ -67,15 +70,27 @@ def split_parts(table: Version, incoming: dict[str, int], rows_per_part: int) ->
     return names
 
 
+def keys_to_find(keys: DataFrame, count: int) -> DataFrame:
+    """Keys for a semi or anti join with a table, sent to every executor unless they are too many."""
+    return keys.hint("broadcast") if count <= SENT_KEYS else keys
+
+
 def merge_rows(
     table: Version, rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame], label: int, rows_per_part: int = ROWS_PER_PART
 ) -> Version:
-    """Bring ``rows`` into the table: ``merge`` gets them together with the stored rows of their parts.
+    """Bring ``rows`` into the table: ``merge`` gets them together with the stored rows of their keys.
 
-    Without rows, the new version has the same files.
+    Other stored rows of the parts are copied as they are.  Without rows, the new
+    version has the same files.
     """
     spark = rows.sparkSession
+    rows = stored(rows, "merged-rows")
     incoming = {r[PART]: r["count"] for r in with_part(rows, table.parts, key).groupBy(PART).count().collect()}
     names = split_parts(table, incoming, rows_per_part)
-    merged = merge(read_parts(spark, table, incoming).unionByName(rows))
+    before = read_parts(spark, table, incoming)
+    if any(table.parts[name].folder for name in incoming):
+        keys = keys_to_find(rows.select(key), sum(incoming.values()))
+        merged = before.join(keys, key, "left_anti").unionByName(merge(before.join(keys, key, "left_semi").unionByName(rows)))
+    else:
+        merged = merge(before.unionByName(rows))
     return write_parts(spark, table, with_part(merged, names, key), incoming, label, kept=names)
