@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.values import wall_clock_date
-from quayside.plans.hash_ranges import ROWS_PER_PART, merge_rows, new_keyed_table, split_parts, with_part
+from quayside.plans.hash_ranges import ROWS_PER_PART, keys_to_find, merge_rows, new_keyed_table, split_parts, with_part
 from quayside.plans.keyed import (
     ALL_VERSIONS_SQL,
     CHANGE_COLUMNS,
@@ -53,15 +53,20 @@ def current_bookings(spark: SparkSession, table: Version) -> DataFrame:
     return read_parts(spark, table).select(*VALUES)
 
 
-def changes_between(spark: SparkSession, before: Version, after: Version) -> DataFrame:
+def changes_between(spark: SparkSession, before: Version, after: Version, among: DataFrame | None = None) -> DataFrame:
     """Bookings whose current row differs: ``book_ref``, structs ``old`` and ``new`` (null where absent).
 
-    Parts that both versions share are not read.
+    Parts that both versions share are not read.  ``among`` has the rows that were
+    written in between, if known: no other bookings can differ, so only theirs are compared.
     """
     names = changed_parts(before, after)
-    same = [F.struct(*[F.col(c) for c in ("book_date", "total_amount", "batch_no", "change_id")])]
-    old = read_parts(spark, before, names).select(KEY, *[s.alias("old") for s in same])
-    new = read_parts(spark, after, names).select(KEY, *[s.alias("new") for s in same])
+    old, new = read_parts(spark, before, names), read_parts(spark, after, names)
+    if among is not None and any(part.folder for part in before.parts.values()):
+        among = stored(among.select(KEY).distinct(), "written-keys")
+        keys = keys_to_find(among, among.count())
+        old, new = (rows.join(keys, KEY, "left_semi") for rows in (old, new))
+    row = F.struct("book_date", "total_amount", "batch_no", "change_id")
+    old, new = old.select(KEY, row.alias("old")), new.select(KEY, row.alias("new"))
     return old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
@@ -213,7 +218,7 @@ def booking_day_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     table, days = new_bookings_table(f"{root}/keyed"), new_table(f"{root}/by_day", DAY_SCHEMA)
     for batch, rows in batches(spark, source_dir, "day_upsert"):
         before, table = table, upsert_version(table, rows, batch)
-        days = follow_by_day(spark, days, changes_between(spark, before, table), batch)
+        days = follow_by_day(spark, days, changes_between(spark, before, table, rows), batch)
     return read_parts(spark, days).select(*VALUES, "book_day")
 
 
@@ -223,7 +228,7 @@ def booking_day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     table, summary = new_bookings_table(f"{root}/keyed"), new_table(f"{root}/revenue", REVENUE_SCHEMA)
     for batch, rows in batches(spark, source_dir, "day_revenue"):
         before, table = table, upsert_version(table, rows, batch)
-        summary = follow_revenue(spark, summary, changes_between(spark, before, table), batch)
+        summary = follow_revenue(spark, summary, changes_between(spark, before, table, rows), batch)
     return daily_revenue(spark, summary)
 
 

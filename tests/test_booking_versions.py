@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sql_compare import assert_same
 
 from quayside.plans import booking_versions as bv
+from quayside.plans.hash_ranges import merge_rows
 from quayside.plans.keyed import KEY
 from quayside.plans.versions import open_version, read_parts
 
@@ -95,3 +96,22 @@ def test_synchronised_table_equals_its_source(spark, tmp_path):
     assert rows_of(bv.current_bookings(spark, after)) == rows_of(source.select(*bv.VALUES))
     again, differing = bv.sync_with_source(after, source, 2)
     assert differing.count() == 0 and files(again) == files(after)
+
+
+def test_merge_sees_only_the_keys_of_a_batch(spark, tmp_path):
+    loaded = bv.upsert_version(bv.new_bookings_table(str(tmp_path)), bookings(spark, 0, 300, 0), 0)
+
+    def marked(rows):
+        return bv.winners(rows).withColumn("total_amount", F.lit(-1).cast("decimal(20,0)"))
+
+    after = merge_rows(loaded, bookings(spark, 100, 120, 1).drop("id"), KEY, marked, 1)
+    assert read_parts(spark, after).count() == 300
+    assert read_parts(spark, after).where("total_amount = -1").count() == 20
+
+
+def test_changes_among_written_rows_are_all_changes(spark, tmp_path):
+    before = bv.upsert_version(bv.new_bookings_table(str(tmp_path)), bookings(spark, 0, 300, 0), 0)
+    batch = bookings(spark, 250, 350, 1)
+    after = bv.upsert_version(before, batch, 1)
+    among = rows_of(bv.changes_between(spark, before, after, batch))
+    assert len(among) == 100 and among == rows_of(bv.changes_between(spark, before, after))
