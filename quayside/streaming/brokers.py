@@ -20,12 +20,11 @@ from quayside.session import job_dir, unique_name
 from quayside.sources.log import LOG_SCHEMA, normalise_log
 from quayside.sources.messages import JSON, MESSAGE_SCHEMA, normalise
 from quayside.sources.streams import stream_table
+from quayside.streaming.messages import MAX_BYTES
 from quayside.streaming.runs import run_until_drained
 
 FIELD_COLUMNS = (("request_id", "string"), ("flight_id", "string"), ("status", "int"), ("created_at", "string"))
 MESSAGE_SOURCE, LOG_SOURCE = "message", "log"
-#: What one micro-batch takes in unless the caller says otherwise.
-MAX_BYTES = 16 << 30
 
 
 # ---------------------------------------------------------------------------

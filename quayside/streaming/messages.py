@@ -30,7 +30,7 @@ from quayside.streaming.runs import land, land_in_portions, run_until_drained
 
 REASON_EVENT_TIME = "event_time"
 # What one micro-batch takes in unless a job says otherwise.
-MAX_BYTES = 16 << 30
+MAX_BYTES = 1 << 30
 
 RECORD_COLUMNS = (
     ("message_id", "string"),
