@@ -31,6 +31,8 @@ from quayside.streaming.runs import land, land_in_portions, run_until_drained
 REASON_EVENT_TIME = "event_time"
 # What one micro-batch takes in unless a job says otherwise.
 MAX_BYTES = 1 << 30
+# The same for a read whose number of tasks is given, so that only this bounds what each of them reads.
+READ_BYTES = 128 << 20
 
 RECORD_COLUMNS = (
     ("message_id", "string"),
@@ -186,10 +188,13 @@ def metric_stream_restart(spark: SparkSession, source_dir: str, portions: int =
     return ingested_records(spark, tables)
 
 
-def message_landing_read(spark: SparkSession, source_dir: str, parallelism: int = 5) -> DataFrame:
-    """Stored messages read as a stream by ``parallelism`` tasks and normalised to id, time, encoding, payload."""
+def message_landing_read(spark: SparkSession, source_dir: str, parallelism: int = 5, max_bytes: int = READ_BYTES) -> DataFrame:
+    """Stored messages read as a stream by ``parallelism`` tasks and normalised to id, time, encoding, payload.
+
+    The tasks share at most ``max_bytes`` of files at a time, however many messages there are.
+    """
     run = job_dir(spark, "message_landing_read")
-    stream = normalise(stored_messages(spark, source_dir), parallelism=parallelism)
+    stream = normalise(stored_messages(spark, source_dir, max_bytes), parallelism=parallelism)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", f"{run}/sink")

@@ -163,3 +163,11 @@ def test_quarantine_replay(spark, data_root):
     assert sorted(ms.flight_view(spark, tables).collect(), key=str) == view
     left = {r.message_id for r in replay.still_quarantined(spark, tables, recovered).where("reason <> 'event_time'").collect()}
     assert left == failed.keys() - want.keys()
+
+
+def test_landing_read_takes_in_bounded_portions(spark, data_root, tmp_path):
+    messages = spark.read.parquet(f"{data_root}/sf0.001/metric_messages.parquet")
+    messages.repartition(3).write.parquet(f"{tmp_path}/metric_messages.parquet")
+    read = ms.message_landing_read(spark, str(tmp_path), parallelism=2, max_bytes=1)
+    assert read.count() == messages.count()
+    assert read.select(F.input_file_name()).distinct().count() == 6  # two tasks for each file
