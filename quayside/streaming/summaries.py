@@ -24,11 +24,10 @@ from quayside.plans.versions import PART, Version, new_table, open_version, read
 from quayside.session import stored, unique_name
 from quayside.sources.messages import MESSAGE_SCHEMA, normalise
 from quayside.sources.streams import stream_table
-from quayside.streaming.messages import QUARANTINE_COLUMNS, REASON_EVENT_TIME
+from quayside.streaming.messages import MAX_BYTES, QUARANTINE_COLUMNS, REASON_EVENT_TIME
 from quayside.streaming.runs import run_until_drained
 
 HOUR_MS = 3_600_000
-MAX_BYTES = 16 << 30
 
 
 def newest_or(spark: SparkSession, table: Version) -> Version:
@@ -54,7 +53,9 @@ def new_arrivals(rows: DataFrame, table: str, keys: list[str], millis: Column, b
     known = spark.table(table).where(F.col("seen_hour").isin(hours))
     new = rows.dropDuplicates(keys).join(known.where(F.col("batch_id") < batch_id).select(keys), keys, "left_anti")
     columns = spark.table(table).columns
-    overwrite_partitions(spark, new.withColumn("batch_id", F.lit(batch_id).cast("long")).select(columns), table)
+    # Each hour's rows go to one task, or every task would write a file for every hour.
+    new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).select(columns).hint("rebalance", "seen_hour")
+    overwrite_partitions(spark, new, table)
     return spark.table(table).where(F.col("seen_hour").isin(hours) & (F.col("batch_id") == batch_id))
 
 

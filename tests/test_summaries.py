@@ -131,3 +131,10 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     assert summaries.new_arrivals(rows, known, keys, F.col("ts_ms"), 1).count() == 0
     spans = summaries.join_sessions(summaries.event_spans(rows, 20), 20)
     assert sorted(tuple(r) for r in spans.collect()) == [("A", 0, 10, 2, 2), ("A", 31, 31, 1, 1), ("B", 5, 5, 1, 1)]
+
+
+def test_new_arrivals_have_one_file_an_hour(spark):
+    table = create_table(spark, run_warehouse(spark, "arrivals"), "known", (("id", "bigint"), ("seen_hour", "bigint"), ("batch_id", "bigint")), ["seen_hour", "batch_id"])
+    rows = spark.range(3000).repartition(8)
+    new = summaries.new_arrivals(rows, table, ["id"], F.col("id") % 3 * summaries.HOUR_MS, 0)
+    assert new.count() == 3000 and new.select(F.input_file_name()).distinct().count() == 3
