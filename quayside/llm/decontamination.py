@@ -42,6 +42,8 @@ MOVED, STILL = 0.8, 0.3
 #: Words in more than this share of the passages tell little. Copies of items don't count, or a much-copied
 #: item would hide itself; a copy is text that has so many words in a row in common with an item.
 COMMON, COPY = 0.02, 4
+#: Cells of the largest matrix and length of the longest list that a task keeps at once.
+CELLS = 1 << 22
 
 IS_WORD = ~IS_SPACE
 IS_WORD[[b for b in range(33, 128) if not chr(b).isalnum()]] = False
@@ -56,14 +58,22 @@ class Piece(NamedTuple):
     sentences: list[np.ndarray]
 
 
+class Holders(NamedTuple):
+    """Pieces that hold term t, ``pieces[bounds[t]:bounds[t + 1]]``, and its share of their TF-IDF weight."""
+
+    bounds: np.ndarray
+    pieces: np.ndarray
+    shares: np.ndarray
+
+
 class Items(NamedTuple):
     """A group of pieces of benchmark items, and their latent vectors."""
 
     pieces: list[Piece]
     latent: np.ndarray
-    norms: np.ndarray
     terms: np.ndarray
     basis: np.ndarray
+    holders: Holders
 
 
 def _words(data: np.ndarray, offsets: np.ndarray):
@@ -159,17 +169,42 @@ def _count_terms(batches, terms, phrases):
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(terms))), pa.array(np.concatenate([[steps], counts]))], ["term", "n"])
 
 
+def _add_pairs(total: np.ndarray, start: np.ndarray, pairs: np.ndarray) -> None:
+    """Add to ``total`` what pairs of terms (first * number of terms + second) give for ``start``, in both directions."""
+    n = len(start)
+    height = max(1, CELLS // n)
+    for lo in range(0, n, height):
+        hi = min(lo + height, n)
+        own = pairs[(pairs >= lo * n) & (pairs < hi * n)] - lo * n
+        counts = np.bincount(own, minlength=(hi - lo) * n).reshape(-1, n).astype(np.float32)
+        total[lo:hi] += counts @ start
+        total += counts.T @ start[lo:hi]
+
+
 def _multiply(batches, terms, start):
-    """This task's share of A'(A start), with A the TF-IDF passages: ``start`` has the term weights in it."""
+    """This task's share of A'(A start), with A the TF-IDF steps: ``start`` has the term weights in it.
+
+    A'A says how often two terms share a step. Steps are short, so counting
+    these pairs takes far less time than adding up rows of ``start`` for each.
+    """
     total = np.zeros(start.shape, np.float64)
+    alone = np.zeros(len(terms), np.int64)
+    pairs, waiting = [], 0
     for block in text_blocks(batches):
-        at, step, _, code, _, _ = _steps(block, terms)
-        if len(code):
-            ends = np.append(np.flatnonzero(np.diff(step)) + 1, len(step))
-            passages = np.add.reduceat(start[at], np.concatenate([[0], ends[:-1]]))
-            order = np.argsort(at, kind="stable")
-            firsts = np.concatenate([[0], np.flatnonzero(np.diff(at[order])) + 1])
-            total[at[order][firsts]] += np.add.reduceat(passages[step[order]], firsts)
+        at, step, *_ = _steps(block, terms)
+        alone += np.bincount(at, minlength=len(terms))
+        for k in range(1, STEP):
+            first = np.flatnonzero(step[k:] == step[:-k])
+            if not len(first):
+                break
+            pairs.append(at[first] * len(terms) + at[first + k])
+            waiting += len(first)
+            if waiting >= CELLS:
+                _add_pairs(total, start, np.concatenate(pairs))
+                pairs, waiting = [], 0
+    if pairs:
+        _add_pairs(total, start, np.concatenate(pairs))
+    total += alone[:, None] * start
     yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
 
@@ -201,12 +236,55 @@ def latent_items(rows: DataFrame, pieces: list[Piece]) -> Items:
     # Rayleigh-Ritz in spirit: the items' own directions stay exact, the strongest others complete them.
     exact, _ = np.linalg.qr(own)
     rest = product - exact @ (exact.T @ product)
-    others, _, _ = np.linalg.svd(rest, full_matrices=False)
+    others, strengths, _ = np.linalg.svd(rest, full_matrices=False)
+    # Directions without strength are rounding errors, and not at right angles to the items' own.
+    others = others[:, strengths > 1e-8 * np.linalg.norm(product)]
     basis = np.hstack([exact, others[:, :EXTRA]])
     latent = own.T @ basis
     norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     latent /= norms[:, None]
-    return Items(pieces, latent.astype(np.float32), norms.astype(np.float32), known, (basis * weight[:, None])[useful].astype(np.float32))
+    shares = (own * weight[:, None] / norms**2)[useful]
+    term, piece = np.nonzero(shares)
+    holders = Holders(np.searchsorted(term, np.arange(len(known) + 1)), piece, shares[term, piece])
+    return Items(pieces, latent.astype(np.float32), known, (basis * weight[:, None])[useful].astype(np.float32), holders)
+
+
+def _near_pieces(at: np.ndarray, step: np.ndarray, joined: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Passages (by their first step) and pieces of whose weight they hold ``LEAST_WEIGHT``.
+
+    The latent space has the items' own directions exactly, so this needs only
+    the words that a passage shares with a piece, not its latent vector.
+    """
+    bounds, pieces, shares = items.holders
+    n, found = len(items.pieces), []
+    height = max(1, CELLS // n)
+    for lo in range(0, len(joined), height):
+        hi = min(lo + height, len(joined))
+        # The last passage reaches into the step after it.
+        own = slice(*np.searchsorted(step, [lo, hi + 1]))
+        sizes = bounds[at[own] + 1] - bounds[at[own]]
+        ends = np.cumsum(sizes)
+        holder = np.arange(sizes.sum()) + np.repeat(bounds[at[own]] - ends + sizes, sizes)
+        held = np.bincount(np.repeat(step[own] - lo, sizes) * n + pieces[holder], shares[holder], (hi + 1 - lo) * n).reshape(-1, n)
+        passages = held[:-1] + held[1:] * joined[lo:hi, None]
+        passage, piece = np.nonzero(passages >= LEAST_WEIGHT)
+        found.append((passage + lo, piece))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _cosines(passage: np.ndarray, piece: np.ndarray, at: np.ndarray, step: np.ndarray, joined: np.ndarray, items: Items) -> np.ndarray:
+    """Cosines of passages and pieces in the latent space; only the steps of these passages are added up."""
+    wanted = np.zeros(len(joined) + 1, bool)
+    wanted[passage] = True
+    wanted[passage[joined[passage]] + 1] = True
+    own = np.flatnonzero(wanted[step])
+    firsts = np.concatenate([[0], np.flatnonzero(np.diff(step[own])) + 1])
+    sums = np.vstack([np.add.reduceat(items.basis[at[own]], firsts), np.zeros((1, items.basis.shape[1]), np.float32)])
+    place = np.cumsum(wanted) - 1
+    different, which = np.unique(passage, return_inverse=True)
+    vectors = sums[place[different]] + sums[np.where(joined[different], place[different + 1], -1)]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return np.einsum("ij,ij->i", vectors[which], items.latent[piece])
 
 
 def _search(block, items: Items, best: dict[tuple[int, int], tuple[float, float]]) -> None:
@@ -214,16 +292,15 @@ def _search(block, items: Items, best: dict[tuple[int, int], tuple[float, float]
     at, step, _, code, spans, hashes = _steps(block, items.terms)
     if not len(code):
         return
-    firsts = np.concatenate([[0], np.flatnonzero(np.diff(step)) + 1])
-    sums = np.add.reduceat(items.basis[at], firsts)
-    follows = np.flatnonzero(code[1:] == code[:-1] + 1)
-    passages = sums.copy()
-    passages[follows] += sums[follows + 1]
-    products = passages @ items.latent.T
-    cosines = products / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+    joined = np.append(code[1:] == code[:-1] + 1, False)
+    near, pieces = _near_pieces(at, step, joined, items)
+    if not len(near):
+        return
+    cosines = _cosines(near, pieces, at, step, joined, items)
     shares: dict[tuple[int, int, int], float] = {}
-    for p, i in zip(*np.nonzero((cosines >= LEAST_COSINE) & (products >= LEAST_WEIGHT * items.norms))):
-        piece = items.pieces[i]
+    for k in np.flatnonzero(cosines >= LEAST_COSINE).tolist():
+        p, cosine = near[k], float(cosines[k])
+        piece = items.pieces[pieces[k]]
         item, words = piece.item, piece.words
         row, first = int(code[p] >> 32), int(code[p] & 0xFFFFFFFF) * STEP
         lo, hi = spans.bounds[row], spans.bounds[row + 1]
@@ -231,7 +308,7 @@ def _search(block, items: Items, best: dict[tuple[int, int], tuple[float, float]
         if (item, lo, hi) not in shares:
             shares[item, lo, hi] = share_found(piece, hashes[lo:hi])
         if shares[item, lo, hi]:
-            best[row, item] = max(best.get((row, item), (0.0, 0.0)), (shares[item, lo, hi], float(cosines[p, i])))
+            best[row, item] = max(best.get((row, item), (0.0, 0.0)), (shares[item, lo, hi], cosine))
 
 
 def find_benchmark_items(

@@ -1,7 +1,10 @@
 """Trained operators: accuracy on held-out rows, and odd rows."""
 
 import random
+import time
 
+import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 
 from quayside.llm import decontamination, language, queries, toxicity
@@ -68,3 +71,36 @@ def test_latent_space_comes_from_all_documents(spark):
         basis = decontamination.latent_items(rows.withColumn("doc_id", F.col("doc_id") + shift), decontamination.pieces_of(0, item)).basis
         spaces.append(basis @ basis.T)
     assert abs(spaces[0] - spaces[1]).max() < 1e-3 * abs(spaces[0]).max()
+
+
+def made_up_benchmark(directions):
+    """20,000 made-up texts in which every third word is a benchmark word, those words, and random directions over them."""
+    rng = np.random.default_rng(4)
+    words = np.array([f"w{k}" for k in range(3000)])
+    texts = [" ".join(words[row]) for row in rng.integers(0, 3000, (20_000, 40))]
+    terms = np.unique(decontamination._hashes(" ".join(words[:1000])))
+    return pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"]), terms, rng.normal(size=(1000, directions)).astype(np.float32)
+
+
+def test_product_of_steps_is_exact(monkeypatch):
+    batch, terms, start = made_up_benchmark(5)
+    batch = batch.slice(0, 200)
+    steps = np.zeros((200 * 3, 1000))
+    for row, text in enumerate(batch.column(1).to_pylist()):
+        for place, word in enumerate(decontamination._hashes(text)):
+            steps[row * 3 + place // decontamination.STEP] += terms == word
+    for cells in (decontamination.CELLS, 3001):
+        monkeypatch.setattr(decontamination, "CELLS", cells)
+        part = next(decontamination._multiply([batch], terms, start)).column(0)[0].as_py()
+        assert np.allclose(np.frombuffer(part, np.float32).reshape(start.shape), steps.T @ (steps @ start), atol=1e-3)
+
+
+def test_more_benchmark_items_hardly_slow_the_product():
+    """Each text is worked through once, however many directions there are: 40 times as many take less than 5 times as long."""
+    seconds = []
+    for directions in (8, 320):
+        batch, terms, start = made_up_benchmark(directions)
+        began = time.process_time()
+        next(decontamination._multiply([batch], terms, start))
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 5 * seconds[0]
