@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.hashing import HASH_SPACE
 from quayside.plans import keyed
-from quayside.plans.lake import run_warehouse
+from quayside.plans.lake import append_tiny_partitions, run_warehouse
 
 T = dt.datetime(2025, 3, 1, 10, 0)
 
@@ -122,3 +122,30 @@ def test_key_partitioned_load_keeps_key_text(spark):
     keyed.upsert(spark, kt, keyed.bookings_as_changes(bookings))
     got = sorted((r.book_ref, int(r.total_amount)) for r in keyed.snapshot(spark, kt).collect())
     assert got == sorted((r, int(a)) for r, _, a in rows)
+
+
+def test_tiny_partitions_match_those_that_spark_writes(spark):
+    """Made-up keys with every kind of character that folder names treat specially; both writers can add to one table."""
+    keys = ["", "00012345", "abc ", "ABC", "abc", "x=y/z", "50%", "é ü 漢", "a\tb", "a:b", "{[^]}", "'\"", "\\", "#*?", "~!@$&()+,;<>|`"]
+    bookings = spark.createDataFrame([(k, T, Decimal(i)) for i, k in enumerate(keys)], "book_ref string, book_date timestamp_ntz, total_amount decimal(20,0)")
+    wh = run_warehouse(spark, "tiny_partitions")
+    kt = keyed.create_keyed_table(spark, wh, layout="key")
+    rows = kt.with_partition(keyed.bookings_as_changes(bookings)).select(*spark.table(kt.table).columns)
+    append_tiny_partitions(rows, kt.table, kt.partition)
+    stored = spark.table(kt.table)
+    assert sorted(stored.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert spark.sql(f"SHOW PARTITIONS {kt.table}").count() == len(keys)
+    keyed.upsert(spark, kt, keyed.bookings_as_changes(bookings.withColumn("book_date", F.col("book_date") + F.expr("interval 1 day"))))
+    assert spark.table(kt.table).count() == len(keys) == spark.sql(f"SHOW PARTITIONS {kt.table}").count()
+
+
+def test_key_partitioned_load_starts_no_process_per_booking(spark, tmp_path):
+    """500 made-up bookings; setting permissions through the shell would start over 2,000 processes."""
+    bookings = spark.range(500).selectExpr("cast(id as string) book_ref", "timestamp_ntz'2024-01-01' book_date", "cast(id as decimal(20,2)) total_amount")
+    bookings.write.parquet(f"{tmp_path}/bookings.parquet")
+    changes = bookings.limit(5).selectExpr("cast(book_ref as bigint) change_id", "0 batch_no", "current_timestamp() captured_at", "*")
+    changes.write.parquet(f"{tmp_path}/booking_changes.parquet")
+    started = lambda: next(int(line.split()[1]) for line in open("/proc/stat") if line.startswith("processes"))
+    before = started()
+    assert keyed.bookings_key_partitioned_load(spark, str(tmp_path)).count() == 500
+    assert started() - before < 1000
